@@ -96,8 +96,8 @@ def _key_occurrences(arr_col: str, scope: str) -> Column:
                                           F.lit(False).alias("standard")))
 
 
-def _field_valued(item: Column, field: str) -> Column:
-    return text_is_valued(item[field].cast("string"))
+def _field_valued(field: str):
+    return lambda item: text_is_valued(item[field].cast("string"))
 
 
 def parameter_occurrences(log: DataFrame, commerce_events=COMMERCE_EVENTS, item_fields=ITEM_FIELDS,
@@ -123,7 +123,7 @@ def parameter_occurrences(log: DataFrame, commerce_events=COMMERCE_EVENTS, item_
                                                         F.lit("ITEM").alias("parameter_scope"),
                                                         F.lit(False).alias("standard")))
     std = F.array_compact(F.array(*[
-        F.when(F.coalesce(F.exists(items, lambda it, f=f: _field_valued(it, f)), F.lit(False)),
+        F.when(F.coalesce(F.exists(items, _field_valued(f)), F.lit(False)),
                F.struct(F.lit(f).alias("parameter_name"), F.lit("ITEM").alias("parameter_scope"),
                         F.lit(True).alias("standard")))
         for f in item_fields]))

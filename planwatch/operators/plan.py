@@ -115,7 +115,8 @@ def expand_globals(edges_df: DataFrame, events: DataFrame) -> DataFrame:
     allp = own.unionByName(attached).where(F.col("event_name") != GLOBAL_EVENT).distinct()
     flag = globs.withColumn("is_global", F.lit(True))
     return (allp.join(flag, ["property_id", "parameter_name", "parameter_scope"], "left")
-            .withColumn("is_global", F.coalesce("is_global", F.lit(False))))
+            .select("property_id", "event_name", "parameter_name", "parameter_scope",
+                    F.coalesce("is_global", F.lit(False)).alias("is_global")))
 
 
 def publishable_parameters(plan_parameters: DataFrame, listed_edges: DataFrame) -> DataFrame:

@@ -44,6 +44,9 @@ class AuditRun:
         self.share_host = share_host
         self.previous = previous or {}
         self.start = cfg.window_start(first_run)
+        # Daily tables detection reads; a stored refresh points these at the
+        # stored history (365 days), a single run uses its own window.
+        self.history: dict[str, DataFrame] = {}
 
     @classmethod
     def open(cls, spark, tables_dir: str, as_of: dt.date | None = None, **kw) -> "AuditRun":
@@ -198,25 +201,37 @@ class AuditRun:
     def session_daily(self) -> DataFrame:
         return ct.session_daily_counts(self.log)
 
+    @property
+    def history_sessions(self) -> DataFrame:
+        return self.history.get("session_daily", self.session_daily)
+
+    @property
+    def history_event_daily(self) -> DataFrame:
+        return self.history.get("event_daily", self.event_daily)
+
+    @property
+    def history_parameter_daily(self) -> DataFrame:
+        return self.history.get("parameter_daily", self.parameter_daily_dense)
+
     @cached_property
     def traffic(self) -> DataFrame:
-        return an.traffic_factors(self.session_daily, self.cfg)
+        return an.traffic_factors(self.history_sessions, self.cfg)
 
     # --------------------------------------------------------- detection
     @cached_property
     def event_series(self) -> DataFrame:
         """Long-form event counts (today included, no eligibility test)."""
-        return an.detection_series(self.event_daily, self.session_daily, ["property_id", "event_name"],
-                                   self.anomaly_excluded, self.cfg)
+        return an.detection_series(self.history_event_daily, self.history_sessions,
+                                   ["property_id", "event_name"], self.anomaly_excluded, self.cfg)
 
     @cached_property
     def event_baseline(self) -> DataFrame:
-        return an.baseline_for(self.event_daily, self.session_daily, ["property_id", "event_name"],
-                               self.anomaly_excluded, self.cfg)
+        return an.baseline_for(self.history_event_daily, self.history_sessions,
+                               ["property_id", "event_name"], self.anomaly_excluded, self.cfg)
 
     @cached_property
     def parameter_baseline(self) -> DataFrame:
-        return an.baseline_for(self.parameter_daily_dense, self.session_daily,
+        return an.baseline_for(self.history_parameter_daily, self.history_sessions,
                                ["property_id", "event_name", "parameter_name", "parameter_scope"],
                                self.anomaly_excluded, self.cfg)
 

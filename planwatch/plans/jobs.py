@@ -9,16 +9,26 @@ their own.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from planwatch.operators import anomaly as an
+from planwatch.operators import annotations as ann
 from planwatch.operators import counts as ct
+from planwatch.operators import incremental as inc
 from planwatch.operators import plan as pl
 from planwatch.operators import reconcile as rc
+from planwatch.operators import registry as rg
+from planwatch.operators import reports as rp
+from planwatch.plans import refresh
 from planwatch.plans.audit import AuditRun
+from planwatch.session import new_run_dir
 from planwatch.sources import settings as st
 from planwatch.sources.log import feed_coverage as _feed_coverage
+from planwatch.sources.store import ResultStore
 from planwatch.sources.tables import AuditTables
 
 STATUS_COLS = ("property_id", "event_name", "event_group", "event_description", "status",
@@ -239,3 +249,245 @@ def event_first_seen_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 def parameter_first_seen_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First day each parameter name and scope was seen on each platform (first run)."""
     return _run(spark, tables_dir).parameter_ledger
+
+
+# ------------------------------------------------------------- stored runs
+
+def event_audit_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First daily event audit, stored: status snapshot, daily counts, ledger, images."""
+    out = refresh.fresh_refresh(spark, tables_dir, "event-audit", steps=("events",))
+    return out["event_status"].select(*STATUS_COLS)
+
+
+PARAM_STATUS_COLS = ("property_id", "event_name", "parameter_name", "parameter_scope",
+                     "parameter_display_name", "is_global", "status", "status_aggregated",
+                     "platform_web", "platform_android", "platform_ios", *ct.COUNT_COLS,
+                     "first_seen_total", "first_seen_web", "first_seen_android", "first_seen_ios",
+                     "last_seen_total", "last_seen_web", "last_seen_android", "last_seen_ios")
+
+
+def parameter_audit_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First daily parameter audit, stored: status snapshot, daily counts, ledger."""
+    out = refresh.fresh_refresh(spark, tables_dir, "parameter-audit", steps=("parameters",))
+    return out["parameter_status"].select(*PARAM_STATUS_COLS)
+
+
+def anomaly_detection_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First daily anomaly run, stored: sessions and collapsed anomalies."""
+    out = refresh.fresh_refresh(spark, tables_dir, "anomalies", steps=("events", "parameters", "anomalies"))
+    return out["anomalies"]
+
+
+def daily_audit_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole chain for the latest day, stored; returns one row per stored table and property."""
+    out = refresh.fresh_refresh(spark, tables_dir, "daily-audit",
+                                steps=("publish", "events", "parameters", "anomalies"))
+    parts = [df.groupBy("property_id").count().select(F.lit(name).alias("table_name"), "property_id",
+                                                       F.col("count").alias("row_count"))
+             for name, df in sorted(out.items())]
+    res = parts[0]
+    for p in parts[1:]:
+        res = res.unionByName(p)
+    return res
+
+
+REPLAY_START = dt.timedelta(days=28)
+
+
+def daily_replay_event_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event audit replayed day by day over the four weeks before the latest day, snapshot carried."""
+    end = AuditRun.open(spark, tables_dir).as_of
+    store = refresh.replay(spark, tables_dir, end - REPLAY_START, end, steps=("events",))
+    return store.read("event_status").select(
+        "property_id", "event_name", "status", *ct.COUNT_COLS, "first_seen_total", "first_seen_web",
+        "first_seen_android", "first_seen_ios", "last_seen_total", "last_seen_web", "last_seen_android",
+        "last_seen_ios")
+
+
+def daily_replay_parameter_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parameter audit replayed day by day, seen dates and first-seen ledger carried."""
+    end = AuditRun.open(spark, tables_dir).as_of
+    store = refresh.replay(spark, tables_dir, end - REPLAY_START, end, steps=("parameters",))
+    return store.read("parameter_status").select(
+        "property_id", "event_name", "parameter_name", "parameter_scope", "status", *ct.COUNT_COLS,
+        "first_seen_total", "first_seen_web", "first_seen_android", "first_seen_ios", "last_seen_total",
+        "last_seen_web", "last_seen_android", "last_seen_ios")
+
+
+def dismissed_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored anomalies minus those users dismissed as false alarms."""
+    anomalies = anomaly_detection_refresh(spark, tables_dir)
+    dismissals = AuditTables(spark, tables_dir).read("anomaly_dismissals")
+    return _anomaly_cols(an.dismiss(anomalies, dismissals))
+
+
+# ------------------------------------------------------- plan and registry
+
+def parameter_definition_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dictionary rows breaking the registration naming and length rules."""
+    return rg.parameter_violations(AuditTables(spark, tables_dir).plan_parameters)
+
+
+def event_name_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plan rows whose names break length, uniqueness or snake_case rules."""
+    return rg.event_name_violations(AuditTables(spark, tables_dir).plan_events)
+
+
+def registry_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dictionary merged with registered custom dimensions and metrics."""
+    t = AuditTables(spark, tables_dir)
+    return rg.merge_definitions(t.plan_parameters, t.read("definition_registry"))
+
+
+def merged_key_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The event sheet merged with registered key events."""
+    t = AuditTables(spark, tables_dir)
+    return rg.merge_key_events(t.plan_events, t.read("key_event_registry"))
+
+
+def definition_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create, update and archive requests for selected dictionary rows."""
+    t = AuditTables(spark, tables_dir)
+    return rg.definition_changes(t.plan_parameters, t.read("definition_registry"))
+
+
+def key_event_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create, update, unmark and delete requests for selected plan events."""
+    t = AuditTables(spark, tables_dir)
+    return rg.key_event_changes(t.plan_events, t.read("key_event_registry"))
+
+
+def plan_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observed totals and platforms written back onto plan rows, with stubs for new events."""
+    r = _run(spark, tables_dir)
+    return rg.refresh_plan(r.plan_events, r.event_inventory)
+
+
+def lookup_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lookup records labelled against the stored lookup (a first run: all added), then stored."""
+    t = AuditTables(spark, tables_dir)
+    store = ResultStore(spark, new_run_dir(spark, "lookup"))
+    labelled = inc.sync_snapshot(store.read("lookup"), rg.lookup_records(t.plan_events),
+                                 ["property_id", "event_name"])
+    out = store.write("lookup_changes", labelled)
+    store.write("lookup", out.where(F.col("change_status") != "deleted").drop("change_status"))
+    return out
+
+
+# ------------------------------------------------------------- annotations
+
+ANNOTATIONS_SINCE = dt.date(2026, 1, 1)
+
+
+def manual_annotations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw annotation records as timeline rows."""
+    return ann.manual_annotations(AuditTables(spark, tables_dir).read("raw_annotations"), ANNOTATIONS_SINCE)
+
+
+def change_history_annotations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Admin change records rendered as timeline rows with masked actors."""
+    return ann.change_history_annotations(AuditTables(spark, tables_dir).read("change_history"))
+
+
+def container_version_annotations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest two versions per tag container as timeline rows."""
+    return ann.container_version_annotations(AuditTables(spark, tables_dir).read("container_versions"))
+
+
+def _timeline_parts(spark: SparkSession, tables_dir: str):
+    return (manual_annotations(spark, tables_dir), change_history_annotations(spark, tables_dir),
+            container_version_annotations(spark, tables_dir))
+
+
+def annotation_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One annotation timeline merged by id with the stored one (a first run), then stored."""
+    store = ResultStore(spark, new_run_dir(spark, "annotations"))
+    notes, changes, versions = _timeline_parts(spark, tables_dir)
+    return store.write("annotations", ann.merge_annotations(store.read("annotations"), notes, changes, versions))
+
+
+def annotation_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Annotations per property, day and category."""
+    notes, changes, versions = _timeline_parts(spark, tables_dir)
+    return ann.annotation_timeline(ann.merge_annotations(None, notes, changes, versions))
+
+
+# ----------------------------------------------------------------- reports
+
+def event_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events and volume per documentation status."""
+    return rp.event_coverage(_run(spark, tables_dir).event_status)
+
+
+def parameter_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct parameters per scope and rolled-up status."""
+    return rp.parameter_coverage(_run(spark, tables_dir).parameter_status)
+
+
+SEARCH_TEXT = "cart"
+
+
+def audit_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events matching a text, last seen during the month before the latest day."""
+    r = _run(spark, tables_dir)
+    return rp.audit_search(r.event_status, SEARCH_TEXT, None, r.as_of - dt.timedelta(days=29), r.as_of)
+
+
+def event_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event listing with check marks and days since last seen."""
+    r = _run(spark, tables_dir)
+    return rp.event_catalog(r.event_status, r.as_of)
+
+
+def parameter_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parameter listing across events."""
+    r = _run(spark, tables_dir)
+    return rp.parameter_catalog(r.parameter_status, r.as_of)
+
+
+def event_parameter_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audited events side by side with their parameters."""
+    r = _run(spark, tables_dir)
+    return rp.event_parameter_view(r.event_status, r.parameter_status)
+
+
+def event_image_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Images of audited events with their status."""
+    r = _run(spark, tables_dir)
+    return rp.event_image_view(r.event_images, r.event_status)
+
+
+def event_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily event counts with status and platform flags."""
+    r = _run(spark, tables_dir)
+    return rp.event_trend(r.event_daily, r.event_status)
+
+
+def parameter_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily parameter counts with status and the day's anomalies as a list."""
+    r = _run(spark, tables_dir)
+    return rp.parameter_trend(r.parameter_daily, r.parameter_status, r.anomalies)
+
+
+def anomaly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Anomaly rows, mean change and sums per property, day and name."""
+    return rp.anomaly_summary(_run(spark, tables_dir).anomalies)
+
+
+# Report link templates used by the drill-down job.
+LINK_TEMPLATES = ("https://reports.example.com/e?event={event}",
+                  "https://reports.example.com/p?event={event}&name={name}&scope={scope}",
+                  "https://reports.example.com/p?name={name}&scope={scope}")
+
+
+def event_drilldown_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drill-down links for every audited parameter row."""
+    return rp.with_links(_run(spark, tables_dir).parameter_status, *LINK_TEMPLATES)
+
+
+def property_health_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One overview row per property."""
+    r = _run(spark, tables_dir)
+    return rp.property_health(r.event_status, r.parameter_status, r.anomalies,
+                              rc.platform_gaps(r.event_status),
+                              (r.as_of - dt.timedelta(days=1), r.as_of))

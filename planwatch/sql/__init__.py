@@ -1,0 +1,18 @@
+"""Reference SQL (DuckDB dialect) that states what some jobs return, for tests.
+
+Each ``<job>.sql`` file beside this module computes one job's result from the
+input tables registered as views under their table names, with the audit day
+fixed to the latest day of the test tables.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def reference_sql() -> dict[str, str]:
+    out = {}
+    for f in resources.files(__name__).iterdir():
+        if f.name.endswith(".sql"):
+            out[f.name[:-4]] = f.read_text()
+    return out
