@@ -9,6 +9,7 @@ date of the timestamp.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,8 +48,14 @@ def read_event_log(spark, path: str, start: dt.date | None = None, end: dt.date
                    streaming: bool = False) -> DataFrame:
     """Read one feed of the export, keeping days in ``[start, end]``, with ``event_date`` parsed."""
     if streaming:
+        # A file stream watches a folder; a single-file table is watched through
+        # its folder with a name filter.
         schema = spark.read.parquet(path).schema
-        raw = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(path)
+        reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+        if os.path.isfile(path):
+            reader = reader.option("pathGlobFilter", os.path.basename(path))
+            path = os.path.dirname(path)
+        raw = reader.parquet(path)
     else:
         raw = spark.read.parquet(path)
     return with_day(days_between(raw, start, end))

@@ -70,3 +70,22 @@ class ResultStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         return self.spark.read.parquet(path)
+
+    # ---- micro-batch writes: one version per batch id, so a replayed batch is a no-op
+    def has_version(self, name: str, version: int) -> bool:
+        return self._fs.exists(self._Path(f"{self.root}/{name}/v{version:06d}/_SUCCESS"))
+
+    def read_before(self, name: str, version: int) -> DataFrame | None:
+        """The newest finished version older than ``version``."""
+        v = [x for x in self._versions(name) if x < version]
+        return self.spark.read.parquet(f"{self.root}/{name}/v{v[-1]:06d}") if v else None
+
+    def write_version(self, name: str, df: DataFrame, version: int) -> None:
+        """Write ``df`` as version ``version`` unless that version already finished."""
+        if self.has_version(name, version):
+            return
+        df.write.mode("overwrite").parquet(f"{self.root}/{name}/v{version:06d}")
+
+    def latest_version(self, name: str) -> int | None:
+        v = self._versions(name)
+        return v[-1] if v else None
