@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EDGE_WS = r"^\s+|\s+$"
+# Characters trimmed from both ends of text: space, tab, line feed, carriage
+# return, form feed and vertical tab.
+WHITESPACE = " \t\n\r\f\u000b"
 
 
 def _col(c) -> Column:
@@ -17,7 +19,7 @@ def _col(c) -> Column:
 
 def strip_ws(c) -> Column:
     """Remove leading and trailing spaces, tabs and line breaks (``trim`` only drops spaces)."""
-    return F.regexp_replace(_col(c), _EDGE_WS, "")
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def clean_text(c) -> Column:

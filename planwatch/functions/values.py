@@ -11,8 +11,7 @@ from planwatch.functions.text import strip_ws
 
 def text_is_valued(t: Column) -> Column:
     """True when text is not NULL and, trimmed, neither empty nor ``(not set)``."""
-    s = strip_ws(t)
-    return F.coalesce(t.isNotNull() & (s != "") & (s != NOT_SET), F.lit(False))
+    return F.coalesce(~strip_ws(t).isin("", NOT_SET), F.lit(False))
 
 
 def first_slot_text(value: Column, slots=("string_value", "int_value", "float_value")) -> Column:

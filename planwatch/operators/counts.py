@@ -96,8 +96,14 @@ def _key_occurrences(arr_col: str, scope: str) -> Column:
                                           F.lit(False).alias("standard")))
 
 
+# Numeric item fields: any non-NULL number is a value.
+_NUMERIC_ITEM_FIELDS = ("price", "quantity")
+
+
 def _field_valued(field: str):
-    return lambda item: text_is_valued(item[field].cast("string"))
+    if field in _NUMERIC_ITEM_FIELDS:
+        return lambda item: item[field].isNotNull()
+    return lambda item: text_is_valued(item[field])
 
 
 def parameter_occurrences(log: DataFrame, commerce_events=COMMERCE_EVENTS, item_fields=ITEM_FIELDS,

@@ -20,6 +20,7 @@ from planwatch.operators import counts as ct
 from planwatch.operators import incremental as inc
 from planwatch.operators import plan as pl
 from planwatch.operators import reconcile as rc
+from planwatch.session import shared_dir
 from planwatch.sources import settings as st
 from planwatch.sources.log import latest_day, resolve_feeds
 from planwatch.sources.tables import AuditTables
@@ -47,6 +48,20 @@ class AuditRun:
         # Daily tables detection reads; a stored refresh points these at the
         # stored history (365 days), a single run uses its own window.
         self.history: dict[str, DataFrame] = {}
+        # Aggregates that several results share are computed once and
+        # checkpointed to the shared checkpoint folder, which cuts their
+        # lineage (later plans read the files) and survives executor loss.
+        # Only aggregates are checkpointed, never the log.
+        self.materialize = True
+
+    def _k(self, df: DataFrame) -> DataFrame:
+        if self.materialize:
+            shared_dir(df.sparkSession)
+            return df.checkpoint(eager=True)
+        return df
+
+    def release(self) -> None:
+        """Nothing is held in memory; kept for callers that end a run explicitly."""
 
     @classmethod
     def open(cls, spark, tables_dir: str, as_of: dt.date | None = None, **kw) -> "AuditRun":
@@ -91,7 +106,7 @@ class AuditRun:
     # -------------------------------------------------------------- plan
     @cached_property
     def published_plan(self) -> DataFrame:
-        return pl.publish_plan(self.plan_events, self.plan_parameters)
+        return self._k(pl.publish_plan(self.plan_events, self.plan_parameters))
 
     @cached_property
     def published_events(self) -> DataFrame:
@@ -108,7 +123,7 @@ class AuditRun:
 
     @cached_property
     def dictionary(self) -> DataFrame:
-        return pl.publishable_parameters(self.plan_parameters, self.listed_edges)
+        return self._k(pl.publishable_parameters(self.plan_parameters, self.listed_edges))
 
     # ------------------------------------------------------------ events
     @cached_property
@@ -124,13 +139,13 @@ class AuditRun:
     @cached_property
     def event_daily(self) -> DataFrame:
         counts = ct.event_daily_counts(self.event_rows)
-        return ct.densify(counts, self.event_keys, ["property_id", "event_name"], self.start, self.as_of) \
-            .select("property_id", "event_date", "event_name", *ct.COUNT_COLS)
+        return self._k(ct.densify(counts, self.event_keys, ["property_id", "event_name"], self.start,
+                                  self.as_of).select("property_id", "event_date", "event_name", *ct.COUNT_COLS))
 
     @cached_property
     def event_status(self) -> DataFrame:
         cur = rc.event_status(self.event_daily, self.published_events)
-        return inc.carry_seen_dates(cur, self.previous.get("event_status"), ["property_id", "event_name"])
+        return self._k(inc.carry_seen_dates(cur, self.previous.get("event_status"), ["property_id", "event_name"]))
 
     @cached_property
     def event_ledger(self) -> DataFrame:
@@ -154,9 +169,9 @@ class AuditRun:
 
     @cached_property
     def parameter_daily(self) -> DataFrame:
-        return ct.parameter_daily_counts(self.parameter_rows, self.parameter_excluded,
-                                         commerce_events=self.cfg.commerce_events,
-                                         item_fields=self.cfg.item_fields)
+        return self._k(ct.parameter_daily_counts(self.parameter_rows, self.parameter_excluded,
+                                                 commerce_events=self.cfg.commerce_events,
+                                                 item_fields=self.cfg.item_fields))
 
     @cached_property
     def parameter_inventory(self) -> DataFrame:
@@ -166,7 +181,7 @@ class AuditRun:
     @cached_property
     def expected_edges(self) -> DataFrame:
         events = self.parameter_daily.select("property_id", "event_name").distinct()
-        return pl.expand_globals(self.plan_edges, events)
+        return self._k(pl.expand_globals(self.plan_edges, events))
 
     @cached_property
     def parameter_status(self) -> DataFrame:
@@ -175,7 +190,7 @@ class AuditRun:
         keys = ["property_id", "event_name", "parameter_name", "parameter_scope"]
         prev = self.previous.get("parameter_status")
         cur = inc.carry_seen_dates(cur, prev, keys)
-        return inc.restore_first_seen(cur, self.previous.get("parameter_first_seen"), prev)
+        return self._k(inc.restore_first_seen(cur, self.previous.get("parameter_first_seen"), prev))
 
     @cached_property
     def parameter_daily_dense(self) -> DataFrame:
@@ -199,7 +214,7 @@ class AuditRun:
     # ---------------------------------------------------------- sessions
     @cached_property
     def session_daily(self) -> DataFrame:
-        return ct.session_daily_counts(self.log)
+        return self._k(ct.session_daily_counts(self.log))
 
     @property
     def history_sessions(self) -> DataFrame:
@@ -215,7 +230,7 @@ class AuditRun:
 
     @cached_property
     def traffic(self) -> DataFrame:
-        return an.traffic_factors(self.history_sessions, self.cfg)
+        return self._k(an.traffic_factors(self.history_sessions, self.cfg))
 
     # --------------------------------------------------------- detection
     @cached_property
