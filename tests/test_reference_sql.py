@@ -27,10 +27,20 @@ def duck(folder: str, sql: str):
     return cols, cur.fetchall()
 
 
-@pytest.mark.parametrize("name", sorted(reference_sql()))
-def test_matches_reference_sql(spark, sf001, name):
-    cols, expected = duck(sf001, reference_sql()[name])
-    df = getattr(jobs, name)(spark, sf001)
+def check(spark, folder, name):
+    cols, expected = duck(folder, reference_sql()[name])
+    df = getattr(jobs, name)(spark, folder)
     assert df.columns == cols, (df.columns, cols)
     problem = diff(expected, df.collect())
     assert not problem, problem
+
+
+@pytest.mark.parametrize("name", sorted(reference_sql()))
+def test_matches_reference_sql(spark, sf001, name):
+    check(spark, sf001, name)
+
+
+# Detection needs the larger tables for counts to clear the expected-count floor.
+@pytest.mark.parametrize("name", ["event_anomalies", "event_baseline", "session_traffic_factors"])
+def test_detection_matches_reference_sql_at_larger_scale(spark, name):
+    check(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"), name)
