@@ -70,7 +70,7 @@ def test_parameter_suppression_rules(spark):
                                      "parameter_scope string, platform string, event_date date, actual_count bigint")
     pbase = an.rolling_baseline(ps, ["property_id", "event_name", "parameter_name", "parameter_scope"], CFG)
     ev_rows = []
-    for ev, last in (("e1", 21), ("e2", 80), ("e3", 60), ("e4", 30), ("e5", 0)):
+    for ev, last in (("e1", 21), ("e2", 80), ("e3", 60), ("e4", 23), ("e5", 0)):
         for d, c in zip(days(31), hist + [last]):
             ev_rows.append((1, ev, "WEB", d, c))
     es = spark.createDataFrame(ev_rows, "property_id bigint, event_name string, platform string, "
@@ -81,7 +81,8 @@ def test_parameter_suppression_rules(spark):
                                    "property_id bigint, platform string, event_date date, "
                                    "traffic_factor double, session_delta double")
     kept = {r.event_name for r in an.parameter_anomalies(pbase, ebase, es, stable, CFG).collect()}
-    assert kept == {"e1", "e4"}        # e2 flagged event, e3 within 1%, e5 event count 0
+    # e2 flagged event, e3 within 1%, e5 event count 0; e4 event (23) inside its band and not within 1%
+    assert kept == {"e1", "e4"}
     unstable = stable.withColumn("session_delta", F.lit(0.5))
     assert an.parameter_anomalies(pbase, ebase, es, unstable, CFG).count() == 0
     unknown = stable.withColumn("session_delta", F.lit(None).cast("double"))
