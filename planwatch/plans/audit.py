@@ -9,6 +9,8 @@ identical exchanges within one query.
 from __future__ import annotations
 
 import datetime as dt
+import functools
+import threading
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -20,11 +22,39 @@ from planwatch.operators import counts as ct
 from planwatch.operators import incremental as inc
 from planwatch.operators import plan as pl
 from planwatch.operators import reconcile as rc
-from planwatch.session import shared_dir
+from planwatch.session import new_run_dir
 from planwatch.sources import settings as st
 from planwatch.sources.log import latest_day, resolve_feeds
+from planwatch.sources.store import ResultStore
 from planwatch.sources.tables import AuditTables
 
+def input_derived(fn=None, *, written: bool = False):
+    """A run property that depends on the input tables alone (plan, settings), not on the day.
+
+    It is built once per :class:`AuditTables` and shared by every run over
+    those tables, so a replay of many days analyses the plan once. With
+    ``written`` the frame is also written out like a run aggregate: plans
+    that use it several times then read one small table instead of
+    re-deriving it from the raw sheets at each use.
+    """
+    if fn is None:
+        return lambda f: input_derived(f, written=written)
+    name = fn.__name__
+
+    @functools.wraps(fn)
+    def get(self):
+        key = (name, self.share_host)
+        cache = self.tables.derived
+        if key not in cache:
+            df = fn(self)
+            cache[key] = self._k(df, name) if written else df
+        return cache[key]
+    return property(get)
+
+
+# Run results that a stored refresh keeps as they are computed.
+STORED_SNAPSHOTS = ("event_status", "parameter_status")
+
 # Host of the file-share links written in plan image cells.
 DEFAULT_SHARE_HOST = "https://files.example.org"
 
@@ -38,7 +68,8 @@ class AuditRun:
     """
 
     def __init__(self, tables: AuditTables, cfg: AuditConfig, first_run: bool = True,
-                 share_host: str = DEFAULT_SHARE_HOST, previous: dict | None = None):
+                 share_host: str = DEFAULT_SHARE_HOST, previous: dict | None = None,
+                 store: ResultStore | None = None):
         self.tables = tables
         self.cfg = cfg
         self.first_run = first_run
@@ -48,20 +79,41 @@ class AuditRun:
         # Daily tables detection reads; a stored refresh points these at the
         # stored history (365 days), a single run uses its own window.
         self.history: dict[str, DataFrame] = {}
-        # Aggregates that several results share are computed once and
-        # checkpointed to the shared checkpoint folder, which cuts their
-        # lineage (later plans read the files) and survives executor loss.
-        # Only aggregates are checkpointed, never the log.
+        # Aggregates of the log that several results share are computed once
+        # and written as parquet to a folder of this run under the shared
+        # checkpoint folder. Later plans read the files: lineage is cut, the
+        # files survive executor loss, and the planner sees their real size.
+        # A plain parquet write is one job; an eager RDD checkpoint of an
+        # unpersisted plan would compute it twice. Only aggregates are
+        # written, never the log. Tables derived from the plan alone are
+        # written once per set of inputs (see ``input_derived``).
         self.materialize = True
-
-    def _k(self, df: DataFrame) -> DataFrame:
-        if self.materialize:
-            shared_dir(df.sparkSession)
-            return df.checkpoint(eager=True)
-        return df
-
-    def release(self) -> None:
-        """Nothing is held in memory; kept for callers that end a run explicitly."""
+        # A stored refresh passes its result store: the snapshots it keeps
+        # (``event_status``, ``parameter_status``) are then written once, as
+        # the stored version, instead of once here and again in the store.
+        self.store = store
+        self._run_dir: str | None = None
+        self._lock = threading.Lock()
+
+    def _k(self, df: DataFrame, name: str) -> DataFrame:
+        if not self.materialize:
+            return df
+        if self.store is not None and name in STORED_SNAPSHOTS:
+            return self.store.write(name, df)
+        spark = df.sparkSession
+        with self._lock:
+            if self._run_dir is None:
+                self._run_dir = new_run_dir(spark, "run")
+        path = f"{self._run_dir}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        return spark.read.parquet(path)
+
+    def prepare(self) -> None:
+        """Build the shared lazy inputs (no Spark job runs) before steps use them from several threads."""
+        for name in ("log", "audit_excluded", "anomaly_excluded", "parameter_excluded", "published_plan",
+                     "published_events", "plan_edges", "listed_edges", "dictionary", "event_rows",
+                     "parameter_rows"):
+            getattr(self, name)
 
     @classmethod
     def open(cls, spark, tables_dir: str, as_of: dt.date | None = None, **kw) -> "AuditRun":
@@ -83,15 +135,15 @@ class AuditRun:
         t = self.tables
         return resolve_feeds(t.event_log, t.intraday_log, self.as_of, self.start, fresh=t.fresh_log)
 
-    @cached_property
+    @input_derived
     def audit_excluded(self) -> DataFrame:
         return st.audit_excluded_events(self.tables.settings)
 
-    @cached_property
+    @input_derived
     def anomaly_excluded(self) -> DataFrame:
         return st.anomaly_excluded_events(self.tables.settings)
 
-    @cached_property
+    @input_derived
     def parameter_excluded(self) -> DataFrame:
         return st.parameter_exclusions(self.tables.settings)
 
@@ -104,26 +156,26 @@ class AuditRun:
         return self.tables.plan_parameters
 
     # -------------------------------------------------------------- plan
-    @cached_property
+    @input_derived(written=True)
     def published_plan(self) -> DataFrame:
-        return self._k(pl.publish_plan(self.plan_events, self.plan_parameters))
+        return pl.publish_plan(self.plan_events, self.plan_parameters)
 
-    @cached_property
+    @input_derived(written=True)
     def published_events(self) -> DataFrame:
         return pl.published_events(pl.complete_events(self.plan_events))
 
-    @cached_property
+    @input_derived
     def plan_edges(self) -> DataFrame:
         return pl.plan_edges(self.published_plan)
 
-    @cached_property
+    @input_derived
     def listed_edges(self) -> DataFrame:
         """Edges of every parsed plan row (no completeness filter)."""
         return pl.edges(self.plan_events)
 
-    @cached_property
+    @input_derived(written=True)
     def dictionary(self) -> DataFrame:
-        return self._k(pl.publishable_parameters(self.plan_parameters, self.listed_edges))
+        return pl.publishable_parameters(self.plan_parameters, self.listed_edges)
 
     # ------------------------------------------------------------ events
     @cached_property
@@ -140,12 +192,14 @@ class AuditRun:
     def event_daily(self) -> DataFrame:
         counts = ct.event_daily_counts(self.event_rows)
         return self._k(ct.densify(counts, self.event_keys, ["property_id", "event_name"], self.start,
-                                  self.as_of).select("property_id", "event_date", "event_name", *ct.COUNT_COLS))
+                                  self.as_of).select("property_id", "event_date", "event_name", *ct.COUNT_COLS),
+                       "event_daily")
 
     @cached_property
     def event_status(self) -> DataFrame:
         cur = rc.event_status(self.event_daily, self.published_events)
-        return self._k(inc.carry_seen_dates(cur, self.previous.get("event_status"), ["property_id", "event_name"]))
+        return self._k(inc.carry_seen_dates(cur, self.previous.get("event_status"), ["property_id", "event_name"]),
+                       "event_status")
 
     @cached_property
     def event_ledger(self) -> DataFrame:
@@ -153,7 +207,7 @@ class AuditRun:
                                      inc.event_ledger_rows(self.event_status),
                                      ["property_id", "event_name", "platform"])
 
-    @cached_property
+    @input_derived
     def event_images(self) -> DataFrame:
         return pl.event_images(self.plan_events, self.share_host)
 
@@ -171,7 +225,7 @@ class AuditRun:
     def parameter_daily(self) -> DataFrame:
         return self._k(ct.parameter_daily_counts(self.parameter_rows, self.parameter_excluded,
                                                  commerce_events=self.cfg.commerce_events,
-                                                 item_fields=self.cfg.item_fields))
+                                                 item_fields=self.cfg.item_fields), "parameter_daily")
 
     @cached_property
     def parameter_inventory(self) -> DataFrame:
@@ -181,7 +235,7 @@ class AuditRun:
     @cached_property
     def expected_edges(self) -> DataFrame:
         events = self.parameter_daily.select("property_id", "event_name").distinct()
-        return self._k(pl.expand_globals(self.plan_edges, events))
+        return pl.expand_globals(self.plan_edges, events)
 
     @cached_property
     def parameter_status(self) -> DataFrame:
@@ -190,7 +244,8 @@ class AuditRun:
         keys = ["property_id", "event_name", "parameter_name", "parameter_scope"]
         prev = self.previous.get("parameter_status")
         cur = inc.carry_seen_dates(cur, prev, keys)
-        return self._k(inc.restore_first_seen(cur, self.previous.get("parameter_first_seen"), prev))
+        return self._k(inc.restore_first_seen(cur, self.previous.get("parameter_first_seen"), prev),
+                       "parameter_status")
 
     @cached_property
     def parameter_daily_dense(self) -> DataFrame:
@@ -214,7 +269,7 @@ class AuditRun:
     # ---------------------------------------------------------- sessions
     @cached_property
     def session_daily(self) -> DataFrame:
-        return self._k(ct.session_daily_counts(self.log))
+        return self._k(ct.session_daily_counts(self.log), "session_daily")
 
     @property
     def history_sessions(self) -> DataFrame:
@@ -230,7 +285,7 @@ class AuditRun:
 
     @cached_property
     def traffic(self) -> DataFrame:
-        return self._k(an.traffic_factors(self.history_sessions, self.cfg))
+        return an.traffic_factors(self.history_sessions, self.cfg)
 
     # --------------------------------------------------------- detection
     @cached_property

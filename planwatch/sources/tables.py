@@ -20,6 +20,8 @@ class AuditTables:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        # Frames derived from these inputs alone, shared by the runs that read them.
+        self.derived: dict = {}
 
     def path(self, name: str) -> str:
         return os.path.join(self.folder, f"{name}.parquet")
