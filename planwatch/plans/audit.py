@@ -182,16 +182,21 @@ class AuditRun:
     def event_rows(self) -> DataFrame:
         return ct.filter_events(self.log, self.audit_excluded)
 
+    @cached_property
+    def event_counts(self) -> DataFrame:
+        """Sparse daily event counts: the one aggregation pass over the log's event columns."""
+        return ct.event_daily_counts(self.event_rows)
+
     @cached_property
     def event_keys(self) -> DataFrame:
-        observed = self.event_rows.select("property_id", "event_name").distinct()
+        # Observed keys come from the aggregate, so the log is scanned once.
+        observed = self.event_counts.select("property_id", "event_name").distinct()
         planned = self.published_events.select("property_id", "event_name")
         return observed.unionByName(planned).distinct()
 
     @cached_property
     def event_daily(self) -> DataFrame:
-        counts = ct.event_daily_counts(self.event_rows)
-        return self._k(ct.densify(counts, self.event_keys, ["property_id", "event_name"], self.start,
+        return self._k(ct.densify(self.event_counts, self.event_keys, ["property_id", "event_name"], self.start,
                                   self.as_of).select("property_id", "event_date", "event_name", *ct.COUNT_COLS),
                        "event_daily")
 
