@@ -45,10 +45,11 @@ def input_derived(fn=None, *, written: bool = False):
     def get(self):
         key = (name, self.share_host)
         cache = self.tables.derived
-        if key not in cache:
-            df = fn(self)
-            cache[key] = self._k(df, name) if written else df
-        return cache[key]
+        with self.tables.lock:             # built once even when run steps ask from several threads
+            if key not in cache:
+                df = fn(self)
+                cache[key] = self._k(df, name) if written else df
+            return cache[key]
     return property(get)
 
 
@@ -109,10 +110,8 @@ class AuditRun:
         return spark.read.parquet(path)
 
     def prepare(self) -> None:
-        """Build the shared lazy inputs (no Spark job runs) before steps use them from several threads."""
-        for name in ("log", "audit_excluded", "anomaly_excluded", "parameter_excluded", "published_plan",
-                     "published_events", "plan_edges", "listed_edges", "dictionary", "event_rows",
-                     "parameter_rows"):
+        """Build the lazy log inputs (no Spark job runs) before steps use them from several threads."""
+        for name in ("log", "event_rows", "parameter_rows"):
             getattr(self, name)
 
     @classmethod
@@ -160,7 +159,7 @@ class AuditRun:
     def published_plan(self) -> DataFrame:
         return pl.publish_plan(self.plan_events, self.plan_parameters)
 
-    @input_derived(written=True)
+    @input_derived
     def published_events(self) -> DataFrame:
         return pl.published_events(pl.complete_events(self.plan_events))
 
@@ -240,7 +239,7 @@ class AuditRun:
     @cached_property
     def expected_edges(self) -> DataFrame:
         events = self.parameter_daily.select("property_id", "event_name").distinct()
-        return pl.expand_globals(self.plan_edges, events)
+        return self._k(pl.expand_globals(self.plan_edges, events), "expected_edges")
 
     @cached_property
     def parameter_status(self) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import threading
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ class AuditTables:
         self.folder = folder
         # Frames derived from these inputs alone, shared by the runs that read them.
         self.derived: dict = {}
+        self.lock = threading.RLock()
 
     def path(self, name: str) -> str:
         return os.path.join(self.folder, f"{name}.parquet")
