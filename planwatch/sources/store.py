@@ -12,9 +12,13 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _VERSION = re.compile(r"^v(\d{6})$")
 
+# Most write tasks one partition value (a day) of a stored table may take.
+DAY_SPREAD = 64
+
 
 class ResultStore:
     def __init__(self, spark: SparkSession, root: str):
@@ -62,7 +66,11 @@ class ResultStore:
         path = f"{self.root}/{name}/v{nxt:06d}"
         w = df
         if partition_by:
-            w = w.repartition(*partition_by)
+            # Shuffle on the partition value plus a hash of the row key, so one
+            # large day spreads over up to ``DAY_SPREAD`` tasks instead of one;
+            # AQE merges the pieces again when a day is small.
+            spread = [F.pmod(F.xxhash64(*sort_by), F.lit(DAY_SPREAD))] if sort_by else []
+            w = w.repartition(*partition_by, *spread)
         if sort_by:
             w = w.sortWithinPartitions(*sort_by)
         writer = w.write.mode("errorifexists")
