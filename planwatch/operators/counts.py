@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from planwatch.config import COMMERCE_EVENTS, ITEM_FIELDS, NOT_SET, PLATFORMS
+from planwatch.config import COMMERCE_EVENTS, ITEM_FIELDS, NOT_SET, PLATFORMS, SCOPES
 from planwatch.functions.text import strip_ws
 from planwatch.functions.values import has_value, session_id, text_is_valued
 
@@ -144,6 +144,34 @@ def parameter_occurrences(log: DataFrame, commerce_events=COMMERCE_EVENTS, item_
                       F.inline(occ))
 
 
+def drop_parameters(log: DataFrame, exclusions: DataFrame) -> DataFrame:
+    """The log with excluded parameter keys removed from its nested arrays; every event row stays.
+
+    ``exclusions`` is ``(property_id, parameter_name, parameter_scope)``: ``EVENT``
+    names leave ``event_params``, ``USER`` names ``user_properties`` and ``ITEM``
+    names the ``item_params`` of every item. The exclusions become one short
+    list per property and scope (bounded by the settings text), joined on
+    ``property_id``; that side grows with the number of properties, not with
+    the log, so the planner broadcasts it once it has measured its size. The
+    audits themselves apply exclusions to aggregates; this is for consumers
+    that need the cleaned rows.
+    """
+    lists = exclusions.groupBy("property_id").agg(*[
+        F.collect_set(F.when(F.col("parameter_scope") == s, F.col("parameter_name"))).alias(f"_x_{s}")
+        for s in SCOPES])
+    j = log.join(lists, "property_id", "left")
+
+    def kept(scope: str):
+        names = F.coalesce(F.col(f"_x_{scope}"), F.array().cast("array<string>"))
+        return lambda p: ~F.coalesce(F.array_contains(names, p["key"]), F.lit(False))
+
+    out = (j.withColumn("event_params", F.filter("event_params", kept("EVENT")))
+           .withColumn("user_properties", F.filter("user_properties", kept("USER")))
+           .withColumn("items", F.transform(
+               "items", lambda it: it.withField("item_params", F.filter(it["item_params"], kept("ITEM"))))))
+    return out.select(*log.columns)
+
+
 def _apply_exclusions(agg: DataFrame, exclusions: DataFrame | None, keys: list[str]) -> DataFrame:
     if exclusions is None:
         return agg.withColumn("_excluded", F.lit(False))

@@ -91,6 +91,16 @@ def session_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _run(spark, tables_dir).session_daily
 
 
+def cleaned_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The resolved log of the audit window with each property's excluded parameter keys removed.
+
+    Every event row stays; only the excluded keys leave ``event_params``,
+    ``user_properties`` and the items' ``item_params``.
+    """
+    r = _run(spark, tables_dir)
+    return ct.drop_parameters(r.log, r.parameter_excluded)
+
+
 def approx_session_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct sessions per property, day and platform (HyperLogLog++)."""
     return ct.approx_session_daily_counts(_run(spark, tables_dir).log)

@@ -100,3 +100,42 @@ def test_session_counts_ignore_rows_without_ids(spark):
     got = {(str(r.event_date), r.platform): r.session_count
            for r in session_daily_counts(with_day(log_df(spark, rows))).collect()}
     assert got == {("2026-12-01", "WEB"): 2, ("2026-12-02", "WEB"): 1}
+
+
+def test_drop_parameters_removes_keys_per_scope_and_keeps_rows(spark):
+    from planwatch.operators.counts import drop_parameters
+    kv = "array<struct<key:string,value:struct<string_value:string,int_value:bigint," \
+         "float_value:double,double_value:double>>>"
+    schema = (f"property_id bigint, event_name string, event_params {kv}, user_properties {kv}, "
+              f"items array<struct<item_id:string,item_params:{kv}>>")
+    v = ("x", None, None, None)
+    log = spark.createDataFrame([
+        (1, "a", [("drop_me", v), ("keep", v), ("drop_me", v), (None, v)], [("drop_me", v), ("u", v)],
+         [("i1", [("drop_me", v), ("ip", v)]), ("i2", None)]),
+        (1, "b", None, None, None),                                  # NULL arrays stay NULL
+        (2, "a", [("drop_me", v)], [("drop_me", v)], [("i1", [("drop_me", v)])]),   # other property
+    ], schema)
+    ex = spark.createDataFrame([(1, "drop_me", "EVENT"), (1, "ip", "ITEM")],
+                               "property_id bigint, parameter_name string, parameter_scope string")
+    got = {(r.property_id, r.event_name): r for r in drop_parameters(log, ex).collect()}
+    assert len(got) == 3
+    a = got[(1, "a")]
+    assert [p.key for p in a.event_params] == ["keep", None]
+    assert [p.key for p in a.user_properties] == ["drop_me", "u"]          # USER scope not excluded
+    assert [p.key for p in a.items[0].item_params] == ["drop_me"] and a.items[1].item_params is None
+    assert got[(1, "b")].event_params is None and got[(1, "b")].items is None
+    assert [p.key for p in got[(2, "a")].event_params] == ["drop_me"]
+
+
+def test_cleaned_event_log_keeps_every_row_and_no_excluded_key(spark, sf0001):
+    from planwatch.plans import jobs
+    from planwatch.plans.audit import AuditRun
+    run = AuditRun.open(spark, sf0001)
+    out = jobs.cleaned_event_log(spark, sf0001)
+    assert out.count() == run.log.count()
+    ex = {(r.property_id, r.parameter_name, r.parameter_scope) for r in run.parameter_excluded.collect()}
+    for r in out.select("property_id", "event_params", "user_properties", "items").collect():
+        for arr, scope in ((r.event_params, "EVENT"), (r.user_properties, "USER")):
+            assert not any((r.property_id, p.key, scope) in ex for p in arr or [])
+        for it in r.items or []:
+            assert not any((r.property_id, p.key, "ITEM") in ex for p in it.item_params or [])
