@@ -34,7 +34,8 @@ SHINGLE_WORDS = 5
 SIMILAR = 75
 # Standard deviations of the estimate that a pair may lie below the threshold and still be confirmed.
 MARGIN = 4.5
-BLOCK_MEMBERS = 512
+# Rows are sent once per pair of blocks, so larger blocks send less; a task holds two of them.
+BLOCK_MEMBERS = 1024
 
 _FACTORS = mix64(np.arange(1, REGISTERS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -147,10 +148,10 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     one document; a row without an id takes the group of its text, and is kept if it has none.
     """
     texts = materialize(sketch_texts(docs), "sketches")
-    same = texts.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
+    # Copies meet in partial aggregates, so a text with very many copies is no burden to one task.
     firsts = materialize(
-        texts.join(same, "set_id").where("doc_id = first_id").groupBy("doc_id", "set_id")
-        .agg(F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")), "firsts")
+        texts.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_id")
+        .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")), "firsts")
 
     member = firsts.select("doc_id", F.posexplode("bands").alias("band", "value"))
     heads = member.groupBy("band", "value").agg(F.min("doc_id").alias("head"), F.count("*").alias("members")).where("members > 1")
@@ -185,12 +186,13 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                         .mapInArrow(_confirm, "a bigint, b bigint"), "confirmed")
     groups = connected_components(links)
     links = links.unionByName(_links_across(crowded, groups, sketch, sets))
-    groups = materialize(connected_components(links), "groups").withColumnRenamed("node", "first_id")
-
-    named = texts.select("doc_id", "n_shingles", "set_id").join(same, "set_id", "left").join(groups, "first_id", "left")
-    component = F.coalesce("component", "first_id", "doc_id")
-    return named.select("doc_id", "n_shingles", component.alias("component_id"),
-                        F.coalesce(F.col("doc_id") == component, component.isNull()).alias("kept"))
+    groups = connected_components(links).withColumnRenamed("node", "doc_id")
+    placed = materialize(firsts.select("set_id", "doc_id").join(groups, "doc_id", "left")
+                         .select("set_id", F.coalesce("component", "doc_id").alias("component")), "placed")
+    component = F.coalesce("component", "doc_id")
+    return texts.select("doc_id", "n_shingles", "set_id").join(placed, "set_id", "left").select(
+        "doc_id", "n_shingles", component.alias("component_id"),
+        F.coalesce(F.col("doc_id") == component, component.isNull()).alias("kept"))
 
 
 def _links_across(crowded: DataFrame, groups: DataFrame, sketch: DataFrame, sets: DataFrame) -> DataFrame:

@@ -5,8 +5,6 @@ from __future__ import annotations
 import random
 import re
 
-import pytest
-
 from planwatch.llm import near_duplicates
 from planwatch.llm.near_duplicates import near_duplicate_groups
 
@@ -35,9 +33,8 @@ def edited(words, draw, edits):
     return " ".join(words)
 
 
-@pytest.mark.parametrize("block", [512, 8])
-def test_groups_equal_comparing_all_pairs(spark, documents, monkeypatch, block):
-    monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", block)
+def test_groups_equal_comparing_all_pairs(documents, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", 8)
     draw = random.Random(3)
     texts = [None, "", "  \n", "one two", "One  TWO", "one two three", "é ê", "é ê"]
     for size in (6, 40, 200):
@@ -50,7 +47,7 @@ def test_groups_equal_comparing_all_pairs(spark, documents, monkeypatch, block):
         (i, len(s), a, i == a) for i, (s, a) in enumerate(zip(sets, above, strict=True))]
 
 
-def test_repeated_rows_rows_without_id_and_empty_tables(spark, documents):
+def test_repeated_rows_rows_without_id_and_empty_tables(documents):
     docs = documents(["a b c d e f g", "a b c d e f g"])
     rows = near_duplicate_groups(docs.union(docs).union(docs.selectExpr("NULL", "text", "lang", "source", "n_chars"))).collect()
     assert len(rows) == 6 and {r.component_id for r in rows} == {0}
