@@ -98,7 +98,7 @@ def update_first_seen(ledger: DataFrame | None, new_rows: DataFrame, keys: list[
 
 
 def restore_first_seen(status: DataFrame, ledger: DataFrame | None, previous: DataFrame | None) -> DataFrame:
-    """For undocumented parameters, prefer the ledger's first-seen date per platform.
+    """For undocumented parameters, prefer the ledger's first-seen date, per platform and over all.
 
     A date already held by the stored snapshot wins, so a parameter that
     vanishes and returns keeps its age.
@@ -109,16 +109,17 @@ def restore_first_seen(status: DataFrame, ledger: DataFrame | None, previous: Da
     pkeys = ["property_id", "parameter_name", "parameter_scope"]
     piv = ledger.groupBy(*pkeys).agg(*[
         F.min(F.when(F.col("platform") == p, F.col("first_seen_date"))).alias("_l_" + s)
-        for p, s in _PLATFORM_SEEN])
+        for p, s in _PLATFORM_SEEN], F.min("first_seen_date").alias("_l_total"))
+    dates = [s for _, s in _PLATFORM_SEEN] + ["total"]
     j = status.join(piv, pkeys, "left")
     if previous is not None:
-        prev = previous.select(*keys, *[F.col("first_seen_" + s).alias("_s_" + s) for _, s in _PLATFORM_SEEN])
+        prev = previous.select(*keys, *[F.col("first_seen_" + s).alias("_s_" + s) for s in dates])
         j = j.join(prev, keys, "left")
     else:
-        for _, s in _PLATFORM_SEEN:
+        for s in dates:
             j = j.withColumn("_s_" + s, F.lit(None).cast("date"))
     undoc = F.col("status") == NOT_DOCUMENTED
-    for _, s in _PLATFORM_SEEN:
+    for s in dates:
         c = "first_seen_" + s
         j = j.withColumn(c, F.when(undoc & F.col("_s_" + s).isNull() & F.col("_l_" + s).isNotNull(),
                                    F.col("_l_" + s)).otherwise(F.col(c)))

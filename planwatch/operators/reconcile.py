@@ -62,11 +62,16 @@ def event_status(daily: DataFrame, published: DataFrame) -> DataFrame:
     )
 
 
-def platform_gaps(status: DataFrame) -> DataFrame:
-    """Declared-but-silent and sending-but-undeclared platforms of published events."""
-    rows = status.where(F.col("status") != NOT_DOCUMENTED).select(
-        "property_id", "event_name",
-        F.inline(F.array(*[F.struct(F.lit(p).alias("platform"), F.col(FLAG_COLS[p]).alias("flag"),
+def platform_gaps(status: DataFrame, published: DataFrame) -> DataFrame:
+    """Declared-but-silent and sending-but-undeclared platforms of published events.
+
+    The flags are those of the plan: in ``status`` a missing flag already follows the data.
+    """
+    keys = ["property_id", "event_name"]
+    declared = published.select(*keys, *[F.col(c).alias("_plan_" + c) for c in FLAG_COLS.values()])
+    rows = status.where(F.col("status") != NOT_DOCUMENTED).join(declared, keys).select(
+        *keys,
+        F.inline(F.array(*[F.struct(F.lit(p).alias("platform"), F.col("_plan_" + FLAG_COLS[p]).alias("flag"),
                                     F.col(PLATFORM_COLS[p]).alias("event_count"))
                            for p in FLAG_COLS])))
     gap = (F.when(F.coalesce(F.col("flag"), F.lit(False)) & (F.col("event_count") == 0),

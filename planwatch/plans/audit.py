@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import functools
+import os
 import threading
 from functools import cached_property
 
@@ -53,6 +54,8 @@ def input_derived(fn=None, *, written: bool = False):
     return property(get)
 
 
+AS_OF_VARIABLE = "PLANWATCH_AS_OF"
+
 # Run results that a stored refresh keeps as they are computed.
 STORED_SNAPSHOTS = ("event_status", "parameter_status")
 
@@ -60,6 +63,14 @@ STORED_SNAPSHOTS = ("event_status", "parameter_status")
 DEFAULT_SHARE_HOST = "https://files.example.org"
 
 
+def audit_day(tables: AuditTables) -> dt.date:
+    """The day that ``PLANWATCH_AS_OF`` names, or else the latest in the feeds."""
+    named = os.environ.get(AS_OF_VARIABLE)
+    if named:
+        return dt.date.fromisoformat(named)
+    return latest_day(*[f for f in (tables.event_log, tables.intraday_log, tables.fresh_log) if f is not None])
+
+
 class AuditRun:
     """Everything one daily run derives from the inputs, for ``cfg.as_of``.
 
@@ -116,11 +127,15 @@ class AuditRun:
 
     @classmethod
     def open(cls, spark, tables_dir: str, as_of: dt.date | None = None, **kw) -> "AuditRun":
-        """A run over the tables in ``tables_dir``; ``as_of`` defaults to the latest day in the feeds."""
+        """A run over the tables in ``tables_dir``.
+
+        Without ``as_of``, the day to audit comes from the environment variable
+        ``PLANWATCH_AS_OF`` (``yyyy-MM-dd``), which schedulers set, or else is
+        the latest day in the feeds.
+        """
         tables = AuditTables(spark, tables_dir)
         if as_of is None:
-            feeds = [f for f in (tables.event_log, tables.intraday_log, tables.fresh_log) if f is not None]
-            as_of = latest_day(*feeds)
+            as_of = audit_day(tables)
         return cls(tables, AuditConfig(as_of=as_of), **kw)
 
     @property

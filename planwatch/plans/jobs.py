@@ -1,8 +1,8 @@
 """Ready-to-run jobs: each takes ``(spark, tables_dir)`` and returns a DataFrame.
 
 ``tables_dir`` holds the input tables as ``<name>.parquet``. Unless a job says
-otherwise it audits ``as_of`` = the latest day present in the feeds, as a
-first run (28-day look-back). Jobs that store results write them under the
+otherwise it audits the day that ``PLANWATCH_AS_OF`` names, or else the latest
+day present in the feeds, as a first run (28-day look-back). Jobs that store results write them under the
 session's shared checkpoint folder (``spark.checkpoint.dir``) in a folder of
 their own.
 """
@@ -135,7 +135,8 @@ def parameter_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def platform_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Declared-but-silent and sending-but-undeclared platforms of published events."""
-    return rc.platform_gaps(_run(spark, tables_dir).event_status)
+    r = _run(spark, tables_dir)
+    return rc.platform_gaps(r.event_status, r.published_events)
 
 
 def event_images(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -499,5 +500,5 @@ def property_health_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One overview row per property."""
     r = _run(spark, tables_dir)
     return rp.property_health(r.event_status, r.parameter_status, r.anomalies,
-                              rc.platform_gaps(r.event_status),
+                              rc.platform_gaps(r.event_status, r.published_events),
                               (r.as_of - dt.timedelta(days=1), r.as_of))

@@ -108,8 +108,7 @@ def resolve_feeds(daily: DataFrame, intraday: DataFrame | None, as_of: dt.date,
 def latest_day(*feeds: DataFrame) -> dt.date:
     """The latest ``event_date`` held by any feed (the default ``as_of``).
 
-    A single-value aggregate over one column; on a day-partitioned log it is
-    answered from partition values.
+    Reads that column of every feed, so scheduled runs name their day instead.
     """
     best = None
     for f in feeds:

@@ -7,6 +7,7 @@ import threading
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from planwatch.sources.plan import parse_plan_events, parse_plan_parameters
 
@@ -32,19 +33,26 @@ class AuditTables:
         return self.spark.read.parquet(self.path(name))
 
     def has(self, name: str) -> bool:
-        return os.path.exists(self.path(name))
+        """Whether the table is there, on whatever file system the folder is."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(name))
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+    def feed(self, name: str) -> DataFrame:
+        """A log feed. ``event_date`` is text, also where day folders made Spark take it for a number."""
+        log = self.read(name)
+        return log.withColumn("event_date", F.col("event_date").cast("string"))
 
     @cached_property
     def event_log(self) -> DataFrame:
-        return self.read("event_log")
+        return self.feed("event_log")
 
     @cached_property
     def intraday_log(self) -> DataFrame | None:
-        return self.read("intraday_log") if self.has("intraday_log") else None
+        return self.feed("intraday_log") if self.has("intraday_log") else None
 
     @cached_property
     def fresh_log(self) -> DataFrame | None:
-        return self.read("fresh_log") if self.has("fresh_log") else None
+        return self.feed("fresh_log") if self.has("fresh_log") else None
 
     @cached_property
     def settings(self) -> DataFrame:

@@ -51,7 +51,7 @@ def enrich_events(events: DataFrame, lookup: DataFrame, key: str = "event_group"
                      F.lit(None).cast("bigint").alias("int_value"), F.lit(None).cast("double").alias("float_value"),
                      F.lit(None).cast("double").alias("double_value"))
     kept = F.filter(F.coalesce(F.col("event_params"), F.array().cast(events.schema["event_params"].dataType)),
-                    lambda p: p["key"] != F.lit(key))
+                    lambda p: ~p["key"].eqNullSafe(F.lit(key)))
     return j.withColumn("event_params", F.array_append(kept, F.struct(F.lit(key).alias("key"), value.alias("value")))) \
         .drop("_group")
 
@@ -64,7 +64,8 @@ def _kept_events(events: DataFrame, excluded: DataFrame, platforms=PLATFORMS) ->
 
 
 def _with_day(df: DataFrame, lateness: str) -> DataFrame:
-    return df.withColumn("day_ts", F.col("event_date").cast("timestamp")).withWatermark("day_ts", lateness)
+    # Spark drops rows at the watermark itself; the second keeps a day that is exactly ``lateness`` old.
+    return df.withColumn("day_ts", F.col("event_date").cast("timestamp")).withWatermark("day_ts", f"{lateness} 1 second")
 
 
 def stream_event_counts(events: DataFrame, excluded: DataFrame, lateness: str = "5 days") -> DataFrame:

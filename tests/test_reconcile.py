@@ -28,5 +28,12 @@ def test_event_status_rules(spark):
     assert b.count_total == 0 and b.first_seen_total is None
     assert u.status == "Not Documented" and u.event_group is None and u.event_description == "Not Documented"
     assert (u.platform_web, u.platform_android, u.platform_ios) == (False, False, True)
-    gaps = {(r.event_name, r.platform, r.gap) for r in platform_gaps(event_status(daily, plan)).collect()}
+    gaps = {(r.event_name, r.platform, r.gap) for r in platform_gaps(event_status(daily, plan), plan).collect()}
     assert gaps == {("a", "WEB", "undeclared_data"), ("b", "WEB", "declared_silent")}
+
+
+def test_data_without_a_plan_flag_is_undeclared(spark):
+    daily = spark.createDataFrame([(1, D1, "a", 3, 0, 0, 3)], DAILY)
+    plan = spark.createDataFrame([(1, "a", "G", "d", None, False, None)], PLAN)
+    gaps = platform_gaps(event_status(daily, plan), plan).collect()
+    assert [(r.platform, r.gap, r.event_count) for r in gaps] == [("IOS", "undeclared_data", 3)]
