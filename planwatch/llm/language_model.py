@@ -6,8 +6,11 @@ the longer context are excluded. How likely an escape is follows from how many d
 have come after a context (PPM method C). Texts are lower-case words and one end; each word ends
 with a mark, and the end is a word without bytes.
 
-Word counts and scores are made once per distinct word. The most frequent words reach the tasks as
-a broadcast of bounded size, which keeps hot words out of the join that resolves all others.
+The trie grows with the corpus, so it is never in one place: tasks hold its branches by the last two
+bytes of a context, which is where a context and the shorter ones within it meet. Every byte of a
+word is scored once per distinct context, every word once, and both reach the texts by joins. The
+most frequent contexts and words are broadcast instead, in bounded number, which keeps them out of
+those joins.
 """
 
 from __future__ import annotations
@@ -27,14 +30,17 @@ from planwatch.llm.frames import annotate, materialize
 from planwatch.llm.words import text_slices, word_hashes, word_spans
 
 LONGEST_CONTEXT = 4
-# Entries of the trie, at most: the longest contexts are left out if they don't fit. Contexts of
-# two bytes always do, for there are no more than 2**24 of their entries.
-TRIE_ENTRIES = 2 ** 24 + 2 ** 17
+# Groups of branches that the trie is dealt into.
+BRANCHES = 256
+# Rows that are broadcast at most; a join finds all others.
+FREQUENT_CODES = 2 ** 20
 FREQUENT_WORDS = 2 ** 18
 # Distinct words that a task counts before it passes them on.
 COUNTED_WORDS = 400_000
 
 _BEGIN, _END = 0x0A, 0x20
+# The lowest code with two bytes of context. There are no more than 2**17 codes below it.
+_TWO_BYTES = 3 << 24
 
 
 def count_words(docs: DataFrame, trains: str = "trains") -> DataFrame:
@@ -97,8 +103,17 @@ def context_codes(data: np.ndarray, place: np.ndarray, order: int) -> tuple[np.n
     return at, code
 
 
+def longest_codes(data: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """The code of every byte but the begin marks, with the longest context that it has."""
+    longest = np.zeros(len(data), dtype=np.uint64)
+    for order in range(1, LONGEST_CONTEXT + 1):
+        at, code = context_codes(data, place, order)
+        longest[at] = code
+    return longest[place > 0]
+
+
 def count_contexts(words: DataFrame) -> DataFrame:
-    """``code`` (order, context and byte) and ``times`` over counted words."""
+    """``code`` (order, context and byte), ``times`` in training and ``uses`` by distinct words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
@@ -107,13 +122,13 @@ def count_contexts(words: DataFrame) -> DataFrame:
             times = np.repeat(batch.column(1).to_numpy(), np.diff(np.append(first, len(data))))
             for order in range(LONGEST_CONTEXT + 1):
                 at, code = context_codes(data, place, order)
-                distinct, where = np.unique(code, return_inverse=True)
+                distinct, where, uses = np.unique(code, return_inverse=True, return_counts=True)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(distinct.astype(np.int64)), pa.array(np.bincount(where, weights=times[at]).astype(np.int64))],
-                    names=["code", "times"])
+                    [pa.array(distinct.astype(np.int64)), pa.array(np.bincount(where, weights=times[at]).astype(np.int64)), pa.array(uses)],
+                    names=["code", "times", "uses"])
 
-    return (words.where("times > 0").select("word", "times").mapInArrow(run, "code bigint, times bigint")
-            .groupBy("code").agg(F.sum("times").alias("times")))
+    return (words.select("word", "times").mapInArrow(run, "code bigint, times bigint, uses bigint")
+            .groupBy("code").agg(F.sum("times").alias("times"), F.sum("uses").alias("uses")))
 
 
 @dataclass
@@ -141,30 +156,25 @@ class ContextTrie:
         sums = [np.bincount(group, weights=w, minlength=len(contexts)) for w in (times, None, above)]
         return cls(codes, times, contexts, *sums, int(orders.max()) if len(codes) else -1)
 
-    def score(self, words: pa.Array) -> np.ndarray:
-        """The log10 probability of each word, its end mark included."""
-        data, first, place = word_bytes(words)
-        return np.add.reduceat(self.score_bytes(data, place), first) if len(first) else np.zeros(0)
-
-    def score_bytes(self, data: np.ndarray, place: np.ndarray) -> np.ndarray:
-        """The log10 probability of each byte after those before it in its word; 0 for begin marks."""
-        total = np.zeros(len(data))
-        todo = place > 0
-        above = np.full(len(data), -1)                       # the longer context that was escaped from
+    def score(self, codes: np.ndarray) -> np.ndarray:
+        """The log10 probability of the last byte of each code after the bytes before it."""
+        total = np.zeros(len(codes))
+        todo = np.ones(len(codes), dtype=bool)
+        above = np.full(len(codes), -1)                      # the longer context that was escaped from
+        orders = _orders(codes)
         for order in range(self.longest, -1, -1):
-            at, code = context_codes(data, place, order)
-            open_ = todo[at]
-            at, code = at[open_], code[open_]
-            context = np.minimum(np.searchsorted(self.contexts, code >> np.uint64(8)), len(self.contexts) - 1)
-            seen = self.contexts[context] == code >> np.uint64(8)
+            at = np.flatnonzero(todo & (orders >= order))
+            size = np.uint64(8 * (order + 1))
+            code = np.uint64(order + 1) << size | codes[at] & ((np.uint64(1) << size) - np.uint64(1))
+            context, seen = find(self.contexts, code >> np.uint64(8))
             at, code, context = at[seen], code[seen], context[seen]
             longer = above[at]
             counts = self.totals[context] - np.where(longer >= 0, self.excluded[longer], 0)
             kinds = self.distinct[context] - np.where(longer >= 0, self.distinct[longer], 0)
-            entry = np.minimum(np.searchsorted(self.codes, code), len(self.codes) - 1)
-            found = self.codes[entry] == code
+            entry, found = find(self.codes, code)
             some = np.maximum(counts + kinds, 1)
-            chance = np.where(found, self.times[entry], np.where(kinds > 0, kinds, some)) / some
+            chance = np.where(kinds > 0, kinds, some) / some
+            chance[found] = self.times[entry[found]] / some[found]
             total[at] += np.log10(chance)
             todo[at[found]] = False
             above[at] = context
@@ -174,6 +184,14 @@ class ContextTrie:
         return total
 
 
+def find(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted value stands in the sorted ``known`` ones, and whether it is there."""
+    at = np.searchsorted(known, wanted)
+    there = at < len(known)
+    there[there] = known[at[there]] == wanted[there]
+    return at, there
+
+
 def _orders(codes: np.ndarray) -> np.ndarray:
     """The number of context bytes of each code."""
     orders = np.zeros(len(codes), dtype=np.uint64)
@@ -182,14 +200,70 @@ def _orders(codes: np.ndarray) -> np.ndarray:
     return orders
 
 
-def train_trie(words: DataFrame) -> ContextTrie:
-    """The trie of counted words, with the longest contexts whose entries fit ``TRIE_ENTRIES``."""
-    counted = materialize(count_contexts(words), "contexts")
-    order = sum((F.col("code") >= F.lit((k + 1) << 8 * (k + 1))).cast("int") for k in range(1, LONGEST_CONTEXT + 1))
-    sizes = dict(counted.groupBy(order.alias("k")).count().collect())           # a row per order
-    longest = max(k for k in range(LONGEST_CONTEXT + 1) if k <= 2 or sum(sizes.get(j, 0) for j in range(k + 1)) <= TRIE_ENTRIES)
-    found = counted.where(order <= longest).toArrow()
-    return ContextTrie.build(found.column("code").to_numpy(), found.column("times").to_numpy())
+def score_contexts(contexts: DataFrame) -> DataFrame:
+    """``code``, ``uses`` and ``model``: the log10 probability of each byte after its longest context.
+
+    A group holds whole branches of the trie: all contexts that end in the same two bytes. Its size
+    depends on how many different contexts there are, not on how frequent they are.
+    """
+    low = contexts.where((F.col("code") < _TWO_BYTES) & (F.col("times") > 0)).select("code", "times").toArrow()
+    low_codes, low_times = low.column("code").to_numpy(), low.column("times").to_numpy()
+
+    def score(rows: pa.Table) -> pa.Table:
+        codes, times = rows.column("code").to_numpy(), rows.column("times").to_numpy()
+        trained = (codes >= _TWO_BYTES) & (times > 0)
+        trie = ContextTrie.build(np.concatenate((low_codes, codes[trained])), np.concatenate((low_times, times[trained])))
+        wanted = codes.astype(np.uint64)
+        orders = _orders(wanted)
+        # No context is longer than one of full length or one that reaches back to the begin mark.
+        begins = (wanted >> np.uint64(8) * orders & np.uint64(0xFF) == _BEGIN) & (orders > 0)
+        longest = np.flatnonzero(begins | (orders == LONGEST_CONTEXT))
+        return pa.table({"code": codes[longest], "uses": rows.column("uses").to_numpy()[longest], "model": trie.score(wanted[longest])})
+
+    branch = F.pmod(F.hash(F.shiftright("code", 8).bitwiseAND(0xFFFF)), F.lit(BRANCHES))
+    return contexts.withColumn("branch", branch).groupBy("branch").applyInArrow(score, "code bigint, uses bigint, model double")
+
+
+def most_frequent(rows: DataFrame, times: str, most: int) -> DataFrame:
+    """At most ``most`` rows: those whose ``times`` reach the lowest power of two that so few reach."""
+    power = F.floor(F.log2(F.col(times) + F.lit(1.0)))
+    lowest = 64
+    for found in sorted(rows.groupBy(power.alias("power")).count().collect(), reverse=True):     # 64 rows at most
+        most -= found["count"]
+        if most < 0:
+            break
+        lowest = found["power"]
+    return rows.where(power >= lowest)
+
+
+def score_words(counted: DataFrame) -> DataFrame:
+    """``word`` (its hash), ``times`` and ``model``: the log10 probability of each counted word."""
+    codes = materialize(score_contexts(materialize(count_contexts(counted), "contexts")), "codes")
+    top = most_frequent(codes, "uses", FREQUENT_CODES).toArrow().sort_by("code")
+    frequent = counted.sparkSession.sparkContext.broadcast([top.column("code").to_numpy(), top.column("model").to_numpy()])
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, model = frequent.value
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            data, first, place = word_bytes(batch.column(0))
+            ends = np.append(first[1:], len(data))
+            hashes = word_hashes(data.astype(np.uint8), first + 1, ends - 1)
+            wanted = longest_codes(data, place).astype(np.int64)
+            word = np.repeat(np.arange(len(first)), ends - first - 1)
+            at, hit = find(known, wanted)
+            sums = np.bincount(word[hit], weights=model[at[hit]], minlength=len(first))
+            rare = np.concatenate(([0], np.cumsum(np.bincount(word[~hit], minlength=len(first)))))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(hashes.view(np.int64)), batch.column(1), pa.array(sums),
+                 pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(wanted[~hit]))], names=["word", "times", "model", "rare"])
+
+    partly = materialize(counted.select("word", "times").mapInArrow(
+        score, "word bigint, times bigint, model double, rare array<bigint>"), "partly")
+    rest = (partly.select("word", F.explode("rare").alias("code")).join(codes, "code")
+            .select("word", F.lit(0).cast("long").alias("times"), "model"))
+    return partly.drop("rare").unionByName(rest).groupBy("word").agg(F.sum("times").alias("times"), F.sum("model").alias("model"))
 
 
 def score_texts(docs: DataFrame, trains: str = "trains", keep: list[str] | None = None) -> DataFrame:
@@ -200,22 +274,12 @@ def score_texts(docs: DataFrame, trains: str = "trains", keep: list[str] | None
     model). An empty or null text is its end alone.
     """
     counted = materialize(count_words(docs, trains), "counts")
-    trie = docs.sparkSession.sparkContext.broadcast(train_trie(counted))
     corpus = counted.agg(F.sum("times"), F.count_if(F.col("times") > 0)).first()
     tokens, distinct = corpus[0] or 0, corpus[1]
     whole = math.log10(tokens + distinct + 1)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                data, first, place = word_bytes(batch.column(0))
-                hashes = word_hashes(data.astype(np.uint8), first + 1, np.append(first[1:], len(data)) - 1)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes.view(np.int64)), batch.column(1), pa.array(trie.value.score(batch.column(0)))],
-                    names=["word", "times", "model"])
-
-    words = materialize(counted.select("word", "times").mapInArrow(score, "word bigint, times bigint, model double"), "words")
-    top = words.orderBy(F.desc("times"), "word").limit(FREQUENT_WORDS).toArrow().sort_by("word")
+    words = materialize(score_words(counted), "words")
+    top = most_frequent(words, "times", FREQUENT_WORDS).toArrow().sort_by("word")
     frequent = docs.sparkSession.sparkContext.broadcast(
         [top.column("word").to_numpy(), np.log10(top.column("times").to_numpy() + 1.0) - whole,
          top.column("model").to_numpy(), top.column("times").to_numpy() > 0])       # 2**18 rows at most
@@ -232,8 +296,7 @@ def score_texts(docs: DataFrame, trains: str = "trains", keep: list[str] | None
             out = [[] for _ in range(6)]
             for a, b in zip(bounds[:-1], bounds[1:], strict=True):
                 distinct, times = np.unique(np.concatenate((hashes[a:b], end)).view(np.int64), return_counts=True)
-                at = np.minimum(np.searchsorted(known, distinct), len(known) - 1)
-                hit = known[at] == distinct
+                at, hit = find(known, distinct)
                 at, rare = at[hit], [{"word": w, "n": n} for w, n in zip(distinct[~hit].tolist(), times[~hit].tolist(), strict=True)]
                 times = times[hit]
                 for column, value in zip(out, (number, b - a + 1, times[seen[at]].sum(), times @ base[at], times @ model[at], rare), strict=True):

@@ -10,7 +10,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from planwatch.llm.language_model import ContextTrie, context_codes, score_texts, word_bytes
+from planwatch.llm import language_model
+from planwatch.llm.language_model import ContextTrie, context_codes, longest_codes, score_texts, word_bytes
 from planwatch.llm.quality import describe_texts, score_quality, train_quality
 from planwatch.llm.toxicity import score_toxicity, train_toxicity
 
@@ -25,7 +26,8 @@ def test_chances_of_all_next_bytes_sum_to_one():
     trie = ContextTrie.build(*(np.concatenate(c) for c in zip(*codes, strict=True)))
     for before in (b"", b"th", b"tha", b"q"):
         rows = np.array([[10, *before, c] for c in range(256)], dtype=np.uint64)
-        chances = 10 ** trie.score_bytes(rows.ravel(), np.tile(np.arange(rows.shape[1]), 256)).reshape(rows.shape)[:, -1]
+        codes = longest_codes(rows.ravel(), np.tile(np.arange(rows.shape[1]), 256))
+        chances = 10 ** trie.score(codes).reshape(256, -1)[:, -1]
         assert abs(chances.sum() - 1) < 1e-9
 
 
@@ -44,6 +46,17 @@ def test_language_model_counts_and_prefers_known_text(documents):
     assert rows[60].score == rows[61].score > rows[62].score > rows[63].score
 
 
+def test_scores_are_the_same_without_broadcast_rows(documents, monkeypatch):
+    draw = random.Random(2)
+    docs = documents([prose(draw, 5 + i) for i in range(30)] + [None, "", "zq" * 500]).withColumn("trains", F.col("doc_id") % 3 > 0)
+    scores = lambda: [r.score for r in score_texts(docs, keep=["doc_id"]).orderBy("doc_id").collect()]
+    usual = scores()
+    monkeypatch.setattr(language_model, "FREQUENT_CODES", 9)
+    monkeypatch.setattr(language_model, "FREQUENT_WORDS", 0)
+    assert np.allclose(scores(), usual, rtol=1e-12)
+    assert score_texts(docs.limit(0)).count() == 0
+
+
 def test_classifiers_on_held_out_texts(spark, documents):
     draw = random.Random(4)
     toxic = [i % 4 == 0 for i in range(600)]
