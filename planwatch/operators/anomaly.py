@@ -153,6 +153,12 @@ def event_anomalies(event_base: DataFrame, factors: DataFrame, cfg: AuditConfig,
                     "event_name", "upper_bound", "lower_bound")
 
 
+def count_days_fired(anomalies: DataFrame) -> DataFrame:
+    """Add ``days_fired``: the days with an anomaly of the same event and platform."""
+    series = Window.partitionBy("property_id", "event_name", "platform")
+    return anomalies.withColumn("days_fired", F.count(F.lit(1)).over(series))
+
+
 def parameter_anomalies(param_base: DataFrame, event_base: DataFrame, event_series: DataFrame,
                         factors: DataFrame, cfg: AuditConfig) -> DataFrame:
     """Spikes and drops of parameter series, minus those explained elsewhere.

@@ -306,3 +306,22 @@ def parameter_rollup(parameter_daily: DataFrame) -> DataFrame:
     out = long.groupBy("property_id", "event_date", "parameter_name", "parameter_scope", "platform") \
         .agg(F.sum("parameter_count").cast("bigint").alias("parameter_count"))
     return out.where(F.col("parameter_count") > 0)
+
+
+def repeated_rows(log: DataFrame) -> DataFrame:
+    """Per property, day and event with rows that equal another in every column: how many there are.
+
+    Rows are compared by a digest of all their values, so that only digests are shuffled.
+    """
+    micros = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+    written = F.to_json(F.struct(*log.columns), {"ignoreNullFields": "false", "timestampFormat": micros + "XXX",
+                                                 "timestampNTZFormat": micros})
+    keys = ["property_id", "event_date", "event_name"]
+    rows = log.select("property_id", F.to_date("event_date", "yyyyMMdd").alias("event_date"), "event_name",
+                      F.unhex(F.sha2(written, 256)).alias("digest"))
+    return (rows.groupBy(*keys, "digest").agg(F.count(F.lit(1)).alias("times"))
+            .groupBy(*keys).agg(F.sum("times").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows"),
+                                F.max("times").alias("largest_repeat"))
+            .where("largest_repeat > 1")
+            .select(*keys, "row_count", "distinct_rows", (F.col("row_count") - F.col("distinct_rows")).alias("repeated_rows"),
+                    "largest_repeat"))

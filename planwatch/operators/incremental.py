@@ -20,7 +20,8 @@ def upsert(target: DataFrame | None, source: DataFrame, keys: list[str]) -> Data
     """Source rows replace target rows with the same key; other target rows stay."""
     if target is None:
         return source
-    return target.select(*source.columns).join(source.select(*keys), keys, "left_anti").unionByName(source)
+    kept = target.join(source.select(*keys), keys, "left_anti").select(*source.columns)
+    return kept.unionByName(source)
 
 
 def sync_snapshot(target: DataFrame | None, source: DataFrame, keys: list[str],

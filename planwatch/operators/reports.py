@@ -175,3 +175,21 @@ def property_health(events: DataFrame, params: DataFrame, anomalies: DataFrame,
     cols = ["events_documented_data", "events_documented_no_data", "events_not_documented",
             "parameters_not_documented", "anomalies_today", "gap_events"]
     return out.select("property_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in cols])
+
+
+def documentation_search(parameters: DataFrame, anomalies: DataFrame, notes: DataFrame, text: str,
+                         start: dt.date, end: dt.date) -> DataFrame:
+    """Records of ``[start, end]`` that contain ``text`` in any letter case, one row each.
+
+    Parameters are dated by the day they were last seen.
+    """
+    def hits(df: DataFrame, source: str, fields: list[str], name: str, date: str) -> DataFrame:
+        found = [F.coalesce(F.contains(F.lower(F.col(f)), F.lower(F.lit(text))), F.lit(False)) for f in fields]
+        own = lambda c: (F.col(c) if c in df.columns else F.lit(None).cast("string")).alias(c)
+        return df.where(F.array_contains(F.array(*found), True) & F.col(date).between(F.lit(start), F.lit(end))).select(
+            F.lit(source).alias("source"), "property_id", F.col(name).alias("name"), own("event_name"), own("parameter_scope"),
+            own("platform"), F.col(date).alias("hit_date"))
+
+    return (hits(parameters, "parameter", ["parameter_name", "parameter_display_name", "event_name"], "parameter_name", "last_seen_total")
+            .unionByName(hits(anomalies, "anomaly", ["name", "event_name"], "name", "event_date"))
+            .unionByName(hits(notes, "annotation", ["description"], "annotation_id", "start_date")))

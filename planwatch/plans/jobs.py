@@ -15,6 +15,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from planwatch.config import AuditConfig
 from planwatch.operators import anomaly as an
 from planwatch.operators import annotations as ann
 from planwatch.operators import counts as ct
@@ -24,7 +25,7 @@ from planwatch.operators import reconcile as rc
 from planwatch.operators import registry as rg
 from planwatch.operators import reports as rp
 from planwatch.plans import refresh
-from planwatch.plans.audit import AuditRun
+from planwatch.plans.audit import AuditRun, audit_day
 from planwatch.session import new_run_dir
 from planwatch.sources import settings as st
 from planwatch.sources.log import feed_coverage as _feed_coverage
@@ -91,6 +92,11 @@ def session_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _run(spark, tables_dir).session_daily
 
 
+def repeated_log_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events that the daily feed holds more than once, which every count takes for real ones."""
+    return ct.repeated_rows(AuditTables(spark, tables_dir).event_log)
+
+
 def cleaned_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The resolved log of the audit window with each property's excluded parameter keys removed.
 
@@ -235,6 +241,24 @@ def parameter_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _anomaly_cols(_run(spark, tables_dir).parameter_anomalies)
 
 
+def parameter_anomalies_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parameter spikes and drops under the day-of-week model."""
+    r = _run(spark, tables_dir)
+    r.cfg = replace(r.cfg, model="dayofweek")
+    return _anomaly_cols(r.parameter_anomalies)
+
+
+def event_anomaly_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event spikes and drops on every day of the last 90, and how often each series fired.
+
+    Each day is judged against earlier days only. Series that fire often need other limits.
+    """
+    t = AuditTables(spark, tables_dir)
+    cfg = AuditConfig(as_of=audit_day(t))
+    r = AuditRun(t, replace(cfg, extended_days=cfg.horizon_days))
+    return an.count_days_fired(_anomaly_cols(an.event_anomalies(r.event_baseline, r.traffic, r.cfg, emit="history")))
+
+
 def new_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events reported on their first-seen day per platform."""
     return _anomaly_cols(_run(spark, tables_dir).new_events)
@@ -374,10 +398,13 @@ def plan_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rg.refresh_plan(r.plan_events, r.event_inventory)
 
 
-def lookup_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lookup records labelled against the stored lookup (a first run: all added), then stored."""
+def lookup_sync(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Lookup records labelled against the lookup in ``store_dir``, then stored there.
+
+    Without ``store_dir`` it is a first run into a new folder: all records are added.
+    """
     t = AuditTables(spark, tables_dir)
-    store = ResultStore(spark, new_run_dir(spark, "lookup"))
+    store = ResultStore(spark, store_dir or new_run_dir(spark, "lookup"))
     labelled = inc.sync_snapshot(store.read("lookup"), rg.lookup_records(t.plan_events),
                                  ["property_id", "event_name"])
     out = store.write("lookup_changes", labelled)
@@ -400,6 +427,11 @@ def change_history_annotations(spark: SparkSession, tables_dir: str) -> DataFram
     return ann.change_history_annotations(AuditTables(spark, tables_dir).read("change_history"))
 
 
+def change_history_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every single admin change with its kind, action, masked actor and fields."""
+    return ann.change_details(AuditTables(spark, tables_dir).read("change_history"))
+
+
 def container_version_annotations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest two versions per tag container as timeline rows."""
     return ann.container_version_annotations(AuditTables(spark, tables_dir).read("container_versions"))
@@ -410,9 +442,12 @@ def _timeline_parts(spark: SparkSession, tables_dir: str):
             container_version_annotations(spark, tables_dir))
 
 
-def annotation_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One annotation timeline merged by id with the stored one (a first run), then stored."""
-    store = ResultStore(spark, new_run_dir(spark, "annotations"))
+def annotation_sync(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """One annotation timeline merged by id with the one in ``store_dir``, then stored there.
+
+    Without ``store_dir`` it is a first run into a new folder.
+    """
+    store = ResultStore(spark, store_dir or new_run_dir(spark, "annotations"))
     notes, changes, versions = _timeline_parts(spark, tables_dir)
     return store.write("annotations", ann.merge_annotations(store.read("annotations"), notes, changes, versions))
 
@@ -444,6 +479,17 @@ def audit_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rp.audit_search(r.event_status, SEARCH_TEXT, None, r.as_of - dt.timedelta(days=29), r.as_of)
 
 
+DOCUMENTATION_SEARCH_TEXT = "Purchase"
+
+
+def documentation_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parameters, anomalies and annotations of the last 30 days that mention a text."""
+    r = _run(spark, tables_dir)
+    notes = manual_annotations(spark, tables_dir).unionByName(container_version_annotations(spark, tables_dir))
+    return rp.documentation_search(r.parameter_status, r.anomalies, notes, DOCUMENTATION_SEARCH_TEXT,
+                                   r.as_of - dt.timedelta(days=29), r.as_of)
+
+
 def event_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Event listing with check marks and days since last seen."""
     r = _run(spark, tables_dir)

@@ -1,69 +1,74 @@
 """Stored result tables of the daily audit, kept in one folder on shared storage.
 
-Each write of a table goes to a new numbered version folder and readers take
-the newest version that finished (has ``_SUCCESS``). A run can therefore read
-yesterday's table and write today's in the same job, and a failed write
-leaves the previous version in place. Writing a version is also where lineage
-is cut: callers continue from the table read back.
+Each write of a table goes to a new folder, named by a version and an attempt, and readers take the
+newest one that finished (has ``_SUCCESS``). A run can therefore read yesterday's table and write
+today's in the same job, and a failed write leaves the previous version in place. A daily run
+numbers its versions by day: a repeated run starts from what was stored before that day and adds an
+attempt. Writing a version is also where lineage is cut: callers continue from the table read back.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_VERSION = re.compile(r"^v(\d{6})$")
+_VERSION = re.compile(r"^v(\d{6})-(\d{4})$")
 
 # Most write tasks one partition value (a day) of a stored table may take.
 DAY_SPREAD = 64
 
 
 class ResultStore:
-    def __init__(self, spark: SparkSession, root: str):
+    """The tables under ``root``; with a ``day``, as they stand at the end of that day's run."""
+
+    def __init__(self, spark: SparkSession, root: str, day: dt.date | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.day = None if day is None else day.toordinal()
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _versions(self, name: str) -> list[int]:
+    def _versions(self, name: str, finished: bool = True) -> list[tuple[int, int]]:
+        """Version and attempt of every write, oldest first."""
         base = self._Path(f"{self.root}/{name}")
         if not self._fs.exists(base):
             return []
         out = []
         for st in self._fs.listStatus(base):
             m = _VERSION.match(st.getPath().getName())
-            if m and self._fs.exists(self._Path(st.getPath(), "_SUCCESS")):
-                out.append(int(m.group(1)))
+            if m and (not finished or self._fs.exists(self._Path(st.getPath(), "_SUCCESS"))):
+                out.append((int(m.group(1)), int(m.group(2))))
         return sorted(out)
 
+    def _path(self, name: str, version: tuple[int, int]) -> str:
+        return f"{self.root}/{name}/v{version[0]:06d}-{version[1]:04d}"
+
     def exists(self, name: str) -> bool:
         return bool(self._versions(name))
 
     def read(self, name: str) -> DataFrame | None:
-        v = self._versions(name)
-        if not v:
-            return None
-        return self.spark.read.parquet(f"{self.root}/{name}/v{v[-1]:06d}")
+        """The newest version, up to the store's day."""
+        return self.read_before(name, None if self.day is None else self.day + 1)
+
+    def read_previous(self, name: str) -> DataFrame | None:
+        """The newest version from before the store's day: what a run of that day starts from."""
+        return self.read_before(name, self.day)
 
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
-              sort_by: list[str] | None = None) -> DataFrame:
+              sort_by: list[str] | None = None, version: int | None = None) -> DataFrame:
         """Write a new version and return it read back from storage.
 
         With ``partition_by`` the table is laid out in day folders, rows
         clustered by ``sort_by`` inside each file so parquet statistics can skip.
         """
-        base = self._Path(f"{self.root}/{name}")
-        existing = []
-        if self._fs.exists(base):
-            for st in self._fs.listStatus(base):
-                m = _VERSION.match(st.getPath().getName())
-                if m:
-                    existing.append(int(m.group(1)))
-        nxt = (max(existing) + 1) if existing else 0
-        path = f"{self.root}/{name}/v{nxt:06d}"
+        existing = self._versions(name, finished=False)
+        if version is None:
+            version = self.day if self.day is not None else existing[-1][0] + 1 if existing else 0
+        path = self._path(name, (version, sum(v == version for v, _ in existing)))
         w = df
         if partition_by:
             # Shuffle on the partition value plus a hash of the row key, so one
@@ -81,19 +86,18 @@ class ResultStore:
 
     # ---- micro-batch writes: one version per batch id, so a replayed batch is a no-op
     def has_version(self, name: str, version: int) -> bool:
-        return self._fs.exists(self._Path(f"{self.root}/{name}/v{version:06d}/_SUCCESS"))
+        return any(v == version for v, _ in self._versions(name))
 
-    def read_before(self, name: str, version: int) -> DataFrame | None:
-        """The newest finished version older than ``version``."""
-        v = [x for x in self._versions(name) if x < version]
-        return self.spark.read.parquet(f"{self.root}/{name}/v{v[-1]:06d}") if v else None
+    def read_before(self, name: str, version: int | None) -> DataFrame | None:
+        """The newest finished version older than ``version`` (None: the newest of all)."""
+        found = [v for v in self._versions(name) if version is None or v[0] < version]
+        return self.spark.read.parquet(self._path(name, found[-1])) if found else None
 
     def write_version(self, name: str, df: DataFrame, version: int) -> None:
         """Write ``df`` as version ``version`` unless that version already finished."""
-        if self.has_version(name, version):
-            return
-        df.write.mode("overwrite").parquet(f"{self.root}/{name}/v{version:06d}")
+        if not self.has_version(name, version):
+            self.write(name, df, version=version)
 
     def latest_version(self, name: str) -> int | None:
-        v = self._versions(name)
-        return v[-1] if v else None
+        found = self._versions(name)
+        return found[-1][0] if found else None

@@ -3,8 +3,9 @@
 Each job reads ``event_log`` as a file stream, runs until the available input
 is processed (``availableNow``), and returns its stored result as a batch
 DataFrame. Checkpoints and results live in a new folder under the session's
-shared checkpoint folder; restarting a query on the same folders resumes it
-without losing or repeating rows.
+shared checkpoint folder. Jobs that take a ``folder`` keep both there instead:
+a later call with the same folder goes on where the last one ended, without
+losing or repeating rows.
 """
 
 from __future__ import annotations
@@ -57,6 +58,19 @@ def stream_plan_enforcement(spark: SparkSession, tables_dir: str, mode: str = "r
                                           "platform", "user_pseudo_id", "route")
 
 
+def enriched_events(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Every event with its documented group, also as its last parameter, as the stream brings it."""
+    t = AuditTables(spark, tables_dir)
+    folder = folder or new_run_dir(spark, "enriched")
+    rows = so.enrich_events(_events(spark, t), lookup_records(t.plan_events)).select(
+        "property_id", F.date_format("event_date", "yyyyMMdd").alias("event_date"), "event_timestamp", "event_name",
+        "platform", "user_pseudo_id", F.element_at("event_params", -1)["value"]["string_value"].alias("event_group"), "event_params")
+    out = os.path.join(folder, "enriched")
+    (rows.writeStream.format("parquet").option("checkpointLocation", os.path.join(folder, "checkpoints", "enriched"))
+     .trigger(availableNow=True).start(out).awaitTermination())
+    return spark.read.schema(rows.schema).parquet(out)
+
+
 def _stream_event_counts(spark: SparkSession, t: AuditTables, store: ResultStore, folder: str,
                          on_batch=None) -> None:
     counts = so.stream_event_counts(_events(spark, t), st.audit_excluded_events(t.settings), LATENESS)
@@ -70,20 +84,20 @@ def _stream_event_counts(spark: SparkSession, t: AuditTables, store: ResultStore
     _run_available(counts, folder, "event_counts", "update", run)
 
 
-def stream_event_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_event_daily_counts(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Running daily event counts; the stored result equals the batch count of the log."""
     t = AuditTables(spark, tables_dir)
-    folder = new_run_dir(spark, "stream-event-counts")
+    folder = folder or new_run_dir(spark, "stream-event-counts")
     store = ResultStore(spark, folder)
     _stream_event_counts(spark, t, store, folder)
     return store.read("event_counts").select("property_id", "event_date", "event_name", "count_total",
                                              "count_web", "count_android", "count_ios")
 
 
-def stream_parameter_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_parameter_daily_counts(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Running daily parameter counts; the stored result equals the batch count of the log."""
     t = AuditTables(spark, tables_dir)
-    folder = new_run_dir(spark, "stream-parameter-counts")
+    folder = folder or new_run_dir(spark, "stream-parameter-counts")
     store = ResultStore(spark, folder)
     counts = so.stream_parameter_counts(_events(spark, t), st.audit_excluded_events(t.settings),
                                         st.parameter_exclusions(t.settings), LATENESS)
@@ -100,10 +114,10 @@ def _stream_sessions(spark: SparkSession, t: AuditTables, store: ResultStore, fo
                                     "session_count"))
 
 
-def stream_session_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_session_counts(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Running exact distinct-session counts per day and platform."""
     t = AuditTables(spark, tables_dir)
-    folder = new_run_dir(spark, "stream-sessions")
+    folder = folder or new_run_dir(spark, "stream-sessions")
     store = ResultStore(spark, folder)
     _stream_sessions(spark, t, store, folder)
     return store.read("session_counts").select("property_id", "event_date", "platform", "session_count")
