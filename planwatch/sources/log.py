@@ -50,14 +50,15 @@ def read_event_log(spark, path: str, start: dt.date | None = None, end: dt.date
     if streaming:
         # A file stream watches a folder; a single-file table is watched through
         # its folder with a name filter.
-        schema = spark.read.parquet(path).schema
-        reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
-        if os.path.isfile(path):
+        reader = spark.readStream.schema(spark.read.parquet(path).schema)
+        file = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        if file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(file).isFile():
             reader = reader.option("pathGlobFilter", os.path.basename(path))
             path = os.path.dirname(path)
         raw = reader.parquet(path)
     else:
         raw = spark.read.parquet(path)
+    raw = raw.withColumn("event_date", F.col("event_date").cast("string"))
     return with_day(days_between(raw, start, end))
 
 

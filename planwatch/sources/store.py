@@ -93,6 +93,11 @@ class ResultStore:
         found = [v for v in self._versions(name) if version is None or v[0] < version]
         return self.spark.read.parquet(self._path(name, found[-1])) if found else None
 
+    def read_after(self, name: str, version: int | None) -> DataFrame | None:
+        """The rows of every version after ``version`` (None: of all versions) together."""
+        newest = dict(v for v in self._versions(name) if version is None or v[0] > version)
+        return self.spark.read.parquet(*[self._path(name, v) for v in newest.items()]) if newest else None
+
     def write_version(self, name: str, df: DataFrame, version: int) -> None:
         """Write ``df`` as version ``version`` unless that version already finished."""
         if not self.has_version(name, version):

@@ -3,20 +3,23 @@
 Each job reads ``event_log`` as a file stream, runs until the available input
 is processed (``availableNow``), and returns its stored result as a batch
 DataFrame. Checkpoints and results live in a new folder under the session's
-shared checkpoint folder. Jobs that take a ``folder`` keep both there instead:
-a later call with the same folder goes on where the last one ended, without
-losing or repeating rows.
+shared checkpoint folder, or in ``folder``: a later call with the same folder
+goes on where the last one ended, without losing or repeating rows. Counts are
+those of the batch audit, taken per micro-batch and added up, so they hold for
+rows in any order.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planwatch.config import AuditConfig
+from planwatch.operators import counts as ct
+from planwatch.operators.incremental import replace_range
 from planwatch.operators.registry import lookup_records
 from planwatch.session import new_run_dir
 from planwatch.sources import settings as st
@@ -27,25 +30,29 @@ from planwatch.streaming import operators as so
 from planwatch.streaming import sink
 from planwatch.streaming.scoring import SCORE_COLS, score_days
 
-LATENESS = "5 days"
-LATENESS_DAYS = 5
+# Takes the rows of a micro-batch and its id.
+Batches = Callable[[DataFrame, int], None]
+
+SCORE_SCHEMA = ("property_id bigint, event_date date, platform string, name string, type string, actual_count bigint, "
+                "expected_count double, net_change_percentage double, upper_bound double, lower_bound double")
 
 
 def _events(spark: SparkSession, t: AuditTables) -> DataFrame:
     return read_event_log(spark, t.path("event_log"), streaming=True)
 
 
-def _run_available(df: DataFrame, folder: str, name: str, output_mode: str, fn) -> None:
-    q = (df.writeStream.outputMode(output_mode).foreachBatch(fn)
+def _run_available(df: DataFrame, folder: str, name: str, fn: Batches) -> None:
+    q = (df.writeStream.foreachBatch(fn)
          .option("checkpointLocation", os.path.join(folder, "checkpoints", name))
          .trigger(availableNow=True).start())
     q.awaitTermination()
 
 
-def stream_plan_enforcement(spark: SparkSession, tables_dir: str, mode: str = "route") -> DataFrame:
+def stream_plan_enforcement(spark: SparkSession, tables_dir: str, mode: str = "route",
+                            folder: str | None = None) -> DataFrame:
     """Route every streamed event to ``documented`` or ``undocumented`` folders by the plan lookup."""
     t = AuditTables(spark, tables_dir)
-    folder = new_run_dir(spark, "enforcement")
+    folder = folder or new_run_dir(spark, "enforcement")
     routed = so.enforce_plan(_events(spark, t), lookup_records(t.plan_events), mode).select(
         "property_id", F.date_format("event_date", "yyyyMMdd").alias("event_date"), "event_timestamp",
         "event_name", "platform", "user_pseudo_id", "route")
@@ -71,115 +78,97 @@ def enriched_events(spark: SparkSession, tables_dir: str, folder: str | None = N
     return spark.read.schema(rows.schema).parquet(out)
 
 
-def _stream_event_counts(spark: SparkSession, t: AuditTables, store: ResultStore, folder: str,
-                         on_batch=None) -> None:
-    counts = so.stream_event_counts(_events(spark, t), st.audit_excluded_events(t.settings), LATENESS)
-    keys = ["property_id", "event_date", "event_name"]
-    upsert = sink.upsert_batches(store, "event_counts", keys)
+def _add_event_counts(t: AuditTables, store: ResultStore) -> tuple[sink.Increments, Batches]:
+    excluded = st.audit_excluded_events(t.settings)
+    table = sink.Increments(store, "event_counts", sink.summed(["property_id", "event_date", "event_name"]))
+    return table, lambda batch, i: table.add(ct.event_daily_counts(ct.filter_events(batch, excluded)), i)
+
+
+def _add_sessions(store: ResultStore) -> tuple[sink.Increments, Batches]:
+    # The session keys themselves are kept, so a session counts once however far apart its rows arrive.
+    table = sink.Increments(store, "sessions", DataFrame.distinct)
+    return table, lambda batch, i: table.add(ct.session_keys(batch).distinct(), i)
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch, batch_id)
-        if on_batch is not None:
-            on_batch(batch_id)
-    _run_available(counts, folder, "event_counts", "update", run)
+
+def _count_sessions(keys: DataFrame) -> DataFrame:
+    return keys.groupBy("property_id", "event_date", "platform").agg(F.count(F.lit(1)).alias("session_count"))
 
 
 def stream_event_daily_counts(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
-    """Running daily event counts; the stored result equals the batch count of the log."""
+    """Running daily event counts; rows that arrive late, by any time, correct their day."""
     t = AuditTables(spark, tables_dir)
     folder = folder or new_run_dir(spark, "stream-event-counts")
-    store = ResultStore(spark, folder)
-    _stream_event_counts(spark, t, store, folder)
-    return store.read("event_counts").select("property_id", "event_date", "event_name", "count_total",
-                                             "count_web", "count_android", "count_ios")
+    counts, add = _add_event_counts(t, ResultStore(spark, folder))
+    _run_available(_events(spark, t), folder, "event_counts", add)
+    return counts.read().select("property_id", "event_date", "event_name", *ct.COUNT_COLS)
 
 
 def stream_parameter_daily_counts(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
-    """Running daily parameter counts; the stored result equals the batch count of the log."""
+    """Running daily parameter counts; rows that arrive late, by any time, correct their day."""
     t = AuditTables(spark, tables_dir)
     folder = folder or new_run_dir(spark, "stream-parameter-counts")
-    store = ResultStore(spark, folder)
-    counts = so.stream_parameter_counts(_events(spark, t), st.audit_excluded_events(t.settings),
-                                        st.parameter_exclusions(t.settings), LATENESS)
+    excluded, ignored = st.audit_excluded_events(t.settings), st.parameter_exclusions(t.settings)
     keys = ["property_id", "event_date", "event_name", "parameter_name", "parameter_scope"]
-    _run_available(counts, folder, "parameter_counts", "update",
-                   sink.upsert_batches(store, "parameter_counts", keys))
-    return store.read("parameter_counts").select(*keys, "count_total", "count_web", "count_android", "count_ios")
+    counts = sink.Increments(ResultStore(spark, folder), "parameter_counts", sink.summed(keys))
 
-
-def _stream_sessions(spark: SparkSession, t: AuditTables, store: ResultStore, folder: str) -> None:
-    new = so.stream_new_sessions(_events(spark, t), LATENESS)
-    _run_available(new, folder, "sessions", "append",
-                   sink.add_batches(store, "session_counts", ["property_id", "event_date", "platform"],
-                                    "session_count"))
+    def add(batch: DataFrame, batch_id: int) -> None:
+        rows = ct.filter_events(batch, excluded, platforms=None)
+        counts.add(ct.parameter_daily_counts(rows, ignored), batch_id)
+    _run_available(_events(spark, t), folder, "parameter_counts", add)
+    return counts.read().select(*keys, *ct.COUNT_COLS)
 
 
 def stream_session_counts(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Running exact distinct-session counts per day and platform."""
     t = AuditTables(spark, tables_dir)
     folder = folder or new_run_dir(spark, "stream-sessions")
-    store = ResultStore(spark, folder)
-    _stream_sessions(spark, t, store, folder)
-    return store.read("session_counts").select("property_id", "event_date", "platform", "session_count")
+    sessions, add = _add_sessions(ResultStore(spark, folder))
+    _run_available(_events(spark, t), folder, "sessions", add)
+    return _count_sessions(sessions.read())
 
 
-def stream_new_names(spark: SparkSession, tables_dir: str, ledger: DataFrame | None = None) -> DataFrame:
+def stream_new_names(spark: SparkSession, tables_dir: str, ledger: DataFrame | None = None,
+                     folder: str | None = None) -> DataFrame:
     """Each event name once per property and platform when it first arrives and the ledger lacks it."""
     t = AuditTables(spark, tables_dir)
-    folder = new_run_dir(spark, "stream-new-names")
-    store = ResultStore(spark, folder)
+    folder = folder or new_run_dir(spark, "stream-new-names")
+    names = sink.Increments(ResultStore(spark, folder), "new_names")
     if ledger is None:
         ledger = spark.createDataFrame([], "property_id bigint, event_name string, platform string")
-    new = so.stream_new_names(_events(spark, t), st.audit_excluded_events(t.settings), ledger)
-    _run_available(new, folder, "new_names", "append", sink.append_batches(store, "new_names"))
-    return store.read("new_names").select("property_id", "event_name", "platform", "event_date")
+    _run_available(so.stream_new_names(_events(spark, t), st.audit_excluded_events(t.settings), ledger), folder,
+                   "new_names", names.add)
+    return names.read().select("property_id", "event_name", "platform", "event_date")
 
 
-def stream_score_closed_days(spark: SparkSession, tables_dir: str, cfg: AuditConfig | None = None) -> DataFrame:
-    """Score each closed day's event counts as the stream advances; results upserted idempotently.
+def stream_score_closed_days(spark: SparkSession, tables_dir: str, folder: str | None = None,
+                             cfg: AuditConfig | None = None) -> DataFrame:
+    """Spikes and drops of every day so far, each judged against the days before it.
 
-    Session counts are streamed first. Each micro-batch of event counts then
-    scores the days that closed in it (older than the latest day minus the
-    lateness). When the input ends, the remaining open days are closed and
-    scored too.
+    A call counts what has arrived since the last one with the same ``folder``. It then scores again
+    the earliest day that got rows and all later ones, whose baselines it changes; other days keep
+    their stored scores.
     """
     t = AuditTables(spark, tables_dir)
-    folder = new_run_dir(spark, "stream-scoring")
+    folder = folder or new_run_dir(spark, "stream-scoring")
     store = ResultStore(spark, folder)
-    _stream_sessions(spark, t, store, folder)
-    sessions = store.read("session_counts")
-    first_day = t.event_log.agg(F.min("event_date")).first()[0]
-    first_day = dt.datetime.strptime(first_day, "%Y%m%d").date()
-    cfg = cfg or AuditConfig(as_of=first_day)
-    keys = ["property_id", "event_date", "platform", "name", "type"]
-    upsert = sink.upsert_batches(store, "scored", keys)
-
-    def score_through(batch_id: int, closed: dt.date) -> None:
-        marker = store.read_before("closed_through", batch_id)
-        done = marker.first()[0] if marker is not None else first_day - dt.timedelta(days=1)
-        if closed > done:
-            counts = store.read("event_counts")
-            rows = score_days(counts, sessions, first_day, (done + dt.timedelta(days=1), closed), cfg)
-            upsert(rows, batch_id)
-            store.write_version("closed_through", spark.createDataFrame([(closed,)], "day date"), batch_id)
-
-    def on_batch(batch_id: int) -> None:
-        latest = store.read("event_counts").agg(F.max("event_date")).first()[0]
-        if latest is not None:
-            score_through(batch_id, latest - dt.timedelta(days=LATENESS_DAYS + 1))
-
-    _stream_event_counts(spark, t, store, folder, on_batch=on_batch)
-    latest = store.read("event_counts").agg(F.max("event_date")).first()[0]
-    last = store.latest_version("event_counts")
-    final_id = 0 if last is None else last + 1
-    score_through(final_id, latest)
+    counts, add_counts = _add_event_counts(t, store)
+    keys, add_keys = _add_sessions(store)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        add_counts(batch, batch_id)
+        add_keys(batch, batch_id)
+    _run_available(_events(spark, t), folder, "scoring", add)
+
+    scored = store.latest_version("scored")
+    last = store.latest_version("sessions")
+    if scored != last:
+        sessions = _count_sessions(keys.read())
+        first_day, last_day = sessions.agg(F.min("event_date"), F.max("event_date")).first()
+        new_days = counts.since(scored).select("event_date").union(keys.since(scored).select("event_date"))
+        changed = new_days.agg(F.min("event_date")).first()[0]
+        if first_day is not None and changed is not None:
+            judged = counts.read().join(st.anomaly_excluded_events(t.settings), ["property_id", "event_name"], "left_anti")
+            rows = score_days(judged, sessions, first_day, (changed, last_day), cfg or AuditConfig(as_of=last_day))
+            store.write_version("scored", replace_range(store.read("scored"), rows, changed, last_day), last)
     out = store.read("scored")
-    if out is None:
-        return spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in _SCORE_TYPES))
-    return out.select(*SCORE_COLS)
-
-
-_SCORE_TYPES = (("property_id", "bigint"), ("event_date", "date"), ("platform", "string"), ("name", "string"),
-                ("type", "string"), ("actual_count", "bigint"), ("expected_count", "double"),
-                ("net_change_percentage", "double"), ("upper_bound", "double"), ("lower_bound", "double"))
-
+    return spark.createDataFrame([], SCORE_SCHEMA) if out is None else out.select(*SCORE_COLS)

@@ -1,9 +1,7 @@
-"""Streaming forms of the audit: plan enforcement, running daily counts, sessions, new names.
+"""Operators on the streamed event log: plan enforcement, enrichment and new names.
 
 Each function takes a streaming DataFrame of the event log (``event_date``
-parsed) plus static tables, and returns a streaming DataFrame. Lateness is a
-watermark on the event day: state for a day is dropped once the watermark
-passes it, and rows later than that are ignored.
+parsed) plus static tables, and returns a streaming DataFrame.
 """
 
 from __future__ import annotations
@@ -11,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from planwatch.config import COMMERCE_EVENTS, ITEM_FIELDS, PLATFORMS
-from planwatch.operators.counts import PLATFORM_COLS, parameter_occurrences, session_keys
+from planwatch.config import PLATFORMS
 
 DOCUMENTED, UNDOCUMENTED = "documented", "undocumented"
 
@@ -56,60 +53,11 @@ def enrich_events(events: DataFrame, lookup: DataFrame, key: str = "event_group"
         .drop("_group")
 
 
-def _kept_events(events: DataFrame, excluded: DataFrame, platforms=PLATFORMS) -> DataFrame:
-    out = events.where(F.col("event_name").isNotNull())
-    if platforms is not None:
-        out = out.where(F.col("platform").isin(*platforms))
+def _kept_events(events: DataFrame, excluded: DataFrame) -> DataFrame:
+    out = events.where(F.col("event_name").isNotNull() & F.col("platform").isin(*PLATFORMS))
     return _flag_join(out, excluded, ["property_id", "event_name"], "_excluded").where(~F.col("_excluded"))
 
 
-def _with_day(df: DataFrame, lateness: str) -> DataFrame:
-    # Spark drops rows at the watermark itself; the second keeps a day that is exactly ``lateness`` old.
-    return df.withColumn("day_ts", F.col("event_date").cast("timestamp")).withWatermark("day_ts", f"{lateness} 1 second")
-
-
-def stream_event_counts(events: DataFrame, excluded: DataFrame, lateness: str = "5 days") -> DataFrame:
-    """Running per-day event counts by platform (emit in update mode)."""
-    rows = _with_day(_kept_events(events, excluded), lateness)
-    one = F.lit(1).cast("bigint")
-    agg = rows.groupBy("property_id", "day_ts", "event_name").agg(
-        *[F.sum(F.when(F.col("platform") == p, one).otherwise(0)).alias(c) for p, c in PLATFORM_COLS.items()])
-    return agg.select("property_id", F.to_date("day_ts").alias("event_date"), "event_name",
-                      (F.col("count_web") + F.col("count_android") + F.col("count_ios")).alias("count_total"),
-                      "count_web", "count_android", "count_ios")
-
-
-def stream_parameter_counts(events: DataFrame, excluded: DataFrame, exclusions: DataFrame,
-                            lateness: str = "5 days", commerce_events=COMMERCE_EVENTS,
-                            item_fields=ITEM_FIELDS) -> DataFrame:
-    """Running per-day parameter counts with the rules of the batch count (emit in update mode).
-
-    Exclusions are joined to the exploded occurrences (a stream cannot join
-    after its aggregation); standard item fields are never excluded.
-    """
-    rows = _kept_events(events, excluded, platforms=None)
-    occ = parameter_occurrences(rows, commerce_events, item_fields)
-    occ = _flag_join(occ, exclusions, ["property_id", "parameter_name", "parameter_scope"], "_x")
-    occ = _with_day(occ.where(F.col("standard") | ~F.col("_x")), lateness)
-    one = F.lit(1).cast("bigint")
-    agg = occ.groupBy("property_id", "day_ts", "event_name", "parameter_name", "parameter_scope").agg(
-        F.count(F.lit(1)).alias("count_total"),
-        *[F.sum(F.when(F.col("platform") == p, one).otherwise(0)).alias(c) for p, c in PLATFORM_COLS.items()])
-    return agg.select("property_id", F.to_date("day_ts").alias("event_date"), "event_name", "parameter_name",
-                      "parameter_scope", "count_total", "count_web", "count_android", "count_ios")
-
-
-def stream_new_sessions(events: DataFrame, lateness: str = "5 days") -> DataFrame:
-    """Each distinct session key once, the first time it arrives (``dropDuplicates`` state).
-
-    Counting these rows per property, day and platform, and adding the counts
-    of successive micro-batches, gives the exact distinct session count.
-    """
-    keys = _with_day(session_keys(events), lateness)
-    return keys.dropDuplicates(["property_id", "day_ts", "platform", "user_pseudo_id", "session_id"]) \
-        .select("property_id", "event_date", "platform", F.lit(1).cast("bigint").alias("session_count"))
-
-
 def stream_new_names(events: DataFrame, excluded: DataFrame, ledger: DataFrame) -> DataFrame:
     """Each ``(property, event, platform)`` once when it first arrives and the ledger lacks it.
 

@@ -1,9 +1,8 @@
-"""Idempotent ``foreachBatch`` sinks into a :class:`ResultStore`.
+"""What micro-batches add to a stored table, kept so that a replayed batch changes nothing.
 
-Micro-batch ``b`` writes version ``b`` of its table, computed from the newest
-version before ``b``. If a batch is replayed after a failure, its version
-already exists and the write is skipped, so results are neither lost nor
-counted twice; the stream's checkpoint decides which batches run again.
+Every micro-batch stores its own rows as the version of its batch id and leaves earlier ones as they
+are, so the cost of a batch follows its size, not the table's. After every ``GROUP`` batches their rows
+are also stored together, which keeps the number of files that a reader opens small.
 """
 
 from __future__ import annotations
@@ -15,38 +14,42 @@ from pyspark.sql import functions as F
 
 from planwatch.sources.store import ResultStore
 
-
-def upsert_batches(store: ResultStore, name: str, keys: list[str]) -> Callable[[DataFrame, int], None]:
-    """Rows of a batch replace stored rows with the same key (update-mode aggregates)."""
-    def run(batch: DataFrame, batch_id: int) -> None:
-        if store.has_version(name, batch_id):
-            return
-        prev = store.read_before(name, batch_id)
-        nxt = batch if prev is None else \
-            prev.join(batch.select(*keys), keys, "left_anti").unionByName(batch.select(*prev.columns))
-        store.write_version(name, nxt, batch_id)
-    return run
-
-
-def add_batches(store: ResultStore, name: str, keys: list[str], measure: str) -> Callable[[DataFrame, int], None]:
-    """A batch's per-key increments are added to the stored totals."""
-    def run(batch: DataFrame, batch_id: int) -> None:
-        if store.has_version(name, batch_id):
-            return
-        inc = batch.groupBy(*keys).agg(F.sum(measure).cast("bigint").alias(measure))
-        prev = store.read_before(name, batch_id)
-        nxt = inc if prev is None else prev.unionByName(inc).groupBy(*keys).agg(
-            F.sum(measure).cast("bigint").alias(measure))
-        store.write_version(name, nxt, batch_id)
-    return run
-
-
-def append_batches(store: ResultStore, name: str) -> Callable[[DataFrame, int], None]:
-    """A batch's rows are appended to the stored table."""
-    def run(batch: DataFrame, batch_id: int) -> None:
-        if store.has_version(name, batch_id):
-            return
-        prev = store.read_before(name, batch_id)
-        nxt = batch if prev is None else prev.unionByName(batch)
-        store.write_version(name, nxt, batch_id)
-    return run
+# Batches whose rows are stored together.
+GROUP = 32
+
+
+def summed(keys: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """Add up the other columns of rows with equal keys."""
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in rows.columns if c not in keys])
+    return merge
+
+
+class Increments:
+    """The table ``name`` of a store, made of the rows of all batches; ``merge`` unites rows of equal keys."""
+
+    def __init__(self, store: ResultStore, name: str, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows):
+        self.store = store
+        self.name = name
+        self.grouped = f"{name}-grouped"
+        self.merge = merge
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch's rows, unless that batch is stored already."""
+        self.store.write_version(self.name, rows, batch_id)
+        if (batch_id + 1) % GROUP == 0 and not self.store.has_version(self.grouped, batch_id):
+            last = self.store.latest_version(self.grouped)
+            self.store.write_version(self.grouped, self.merge(self.since(last)), batch_id)
+
+    def since(self, batch_id: int | None) -> DataFrame | None:
+        """The rows of the batches after ``batch_id`` (None: of all), as they were added."""
+        return self.store.read_after(self.name, batch_id)
+
+    def read(self) -> DataFrame | None:
+        """The whole table, or None before the first batch."""
+        grouped = self.store.read_after(self.grouped, None)
+        later = self.since(self.store.latest_version(self.grouped))
+        parts = [p for p in (grouped, later) if p is not None]
+        if not parts:
+            return None
+        return self.merge(parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1]))

@@ -1,4 +1,4 @@
-"""Log feeds in day folders and behind file URLs, the audit day, and late rows of a stream."""
+"""Log feeds in day folders and behind file URLs, the audit day, first-seen days and enrichment."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from planwatch.operators.incremental import restore_first_seen
 from planwatch.plans.audit import audit_day
 from planwatch.sources.tables import AuditTables
-from planwatch.streaming.operators import enrich_events, stream_event_counts
+from planwatch.streaming.operators import enrich_events
 from tests.rows import event, kv, log_df
 
 
@@ -38,27 +38,6 @@ def test_a_returning_parameter_keeps_its_first_day_over_all_platforms(spark):
     assert (row.first_seen_total, row.first_seen_web, row.first_seen_android) == (old, old, None)
 
 
-def test_a_stream_counts_rows_exactly_five_days_late(spark, tmp_path):
-    source, state = tmp_path / "in", str(tmp_path / "state")
-    found: dict = {}
-
-    def run():
-        log = spark.readStream.schema(schema).parquet(str(source)).withColumn("event_date", F.to_date("event_date", "yyyyMMdd"))
-        none = spark.createDataFrame([], "property_id bigint, event_name string")
-        query = (stream_event_counts(log, none).writeStream.outputMode("update").option("checkpointLocation", state)
-                 .foreachBatch(lambda df, _: found.update({r.event_date.day: r.count_total for r in df.collect()}))
-                 .trigger(availableNow=True).start())
-        query.awaitTermination()
-
-    first = log_df(spark, [event("20261220", "a"), event("20261215", "a")])
-    schema = first.schema
-    first.write.parquet(str(source))
-    run()
-    log_df(spark, [event("20261215", "a")]).write.mode("append").parquet(str(source))
-    run()                                                          # goes on from the stored state
-    assert found == {20: 1, 15: 2}
-
-
 def test_enriched_events_keep_parameters_without_a_key(spark):
     events = log_df(spark, [event("20261220", "a", params=[kv(None, "x"), kv("event_group", "old")])])
     lookup = spark.createDataFrame([(1, "a", "Shop")], "property_id bigint, event_name string, event_group string")
