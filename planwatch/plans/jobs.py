@@ -21,6 +21,7 @@ from planwatch.operators import annotations as ann
 from planwatch.operators import counts as ct
 from planwatch.operators import incremental as inc
 from planwatch.operators import plan as pl
+from planwatch.operators import profile as pf
 from planwatch.operators import reconcile as rc
 from planwatch.operators import registry as rg
 from planwatch.operators import reports as rp
@@ -28,6 +29,7 @@ from planwatch.plans import refresh
 from planwatch.plans.audit import AuditRun, audit_day
 from planwatch.session import new_run_dir
 from planwatch.sources import settings as st
+from planwatch.sources.log import days_between, parse_day, with_day
 from planwatch.sources.log import feed_coverage as _feed_coverage
 from planwatch.sources.store import ResultStore
 from planwatch.sources.tables import AuditTables
@@ -127,6 +129,41 @@ def parameter_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _run(spark, tables_dir).parameter_rollup
 
 
+def parameter_value_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per collected parameter: numbers, texts and missing values, and texts where the plan has a metric."""
+    r = _run(spark, tables_dir)
+    return pf.parameter_values(r.tables.event_log, r.dictionary)
+
+
+def late_export_correction(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """What the final export changes in counts taken from the provisional feed.
+
+    The table ``platform_counts`` in ``store_dir`` (a new folder if none is given) first gets the
+    provisional counts of days that it lacks; then the days that the final export holds are replaced.
+    """
+    t = AuditTables(spark, tables_dir)
+    store = ResultStore(spark, store_dir or new_run_dir(spark, "late-export"))
+    excluded, keys = st.audit_excluded_events(t.settings), ["property_id", "event_name", "platform"]
+    day = parse_day("event_date")
+    first, last = (None, None) if t.intraday_log is None else t.intraday_log.agg(F.min(day), F.max(day)).first()
+    if first is None:
+        return pf.count_corrections(with_day(t.event_log.where("false")), with_day(t.event_log.where("false")), excluded)
+    provisional = with_day(t.intraday_log)
+    final = with_day(days_between(t.event_log, first, last))
+    counts = pf.platform_counts(provisional, excluded)
+    stored = store.read("platform_counts")
+    if stored is not None:
+        counts = stored.unionByName(counts.join(stored, ["property_id", "event_date"], "left_anti"))
+    store.write_days("platform_counts", counts, first, last, keys)
+    changes = store.write("count_corrections", pf.count_corrections(provisional, final, excluded))
+    days = changes.agg(F.min("event_date"), F.max("event_date")).first()
+    if days[0] is not None:
+        corrected = changes.select("property_id", "event_date", "event_name", "platform", F.col("final_count").alias("event_count"))
+        others = store.read("platform_counts").join(corrected, ["property_id", "event_date"], "left_anti")
+        store.write_days("platform_counts", others.unionByName(corrected), *days, keys)
+    return changes
+
+
 # ------------------------------------------------------------------- audits
 
 def event_status(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,6 +182,11 @@ def platform_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rc.platform_gaps(r.event_status, r.published_events)
 
 
+def misspelled_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Undocumented events that are spelled almost like a documented one, with the volume it loses."""
+    return pf.misspelled_events(_run(spark, tables_dir).event_status)
+
+
 def event_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documentation image URLs per planned event, share links made direct."""
     return _run(spark, tables_dir).event_images
@@ -458,6 +500,22 @@ def annotation_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ann.annotation_timeline(ann.merge_annotations(None, notes, changes, versions))
 
 
+def annotations_after_edits(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The notes after the users' edits; edits that can't apply are stored as ``rejected_edits`` with a reason."""
+    t = AuditTables(spark, tables_dir)
+    store = ResultStore(spark, store_dir or new_run_dir(spark, "annotation-edits"))
+    raw = t.read("raw_annotations")
+    checked = ann.check_edits(raw, t.read("annotation_edits"))
+    store.write("rejected_edits", checked.where("reason IS NOT NULL"))
+    return store.write("edited_annotations", ann.apply_edits(raw, checked))
+
+
+def anomaly_context(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every anomaly beside the notes, admin changes and container versions of the week before it."""
+    timeline = ann.merge_annotations(None, *_timeline_parts(spark, tables_dir))
+    return ann.anomaly_context(_run(spark, tables_dir).anomalies, timeline)
+
+
 # ----------------------------------------------------------------- reports
 
 def event_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 _VERSION = re.compile(r"^v(\d{6})-(\d{4})$")
 
-# Most write tasks one partition value (a day) of a stored table may take.
-DAY_SPREAD = 64
+# Starts the folder names of writes by day.
+_DAYS = "days"
 
 
 class ResultStore:
@@ -58,31 +58,54 @@ class ResultStore:
         """The newest version from before the store's day: what a run of that day starts from."""
         return self.read_before(name, self.day)
 
-    def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
-              sort_by: list[str] | None = None, version: int | None = None) -> DataFrame:
-        """Write a new version and return it read back from storage.
+    def write(self, name: str, df: DataFrame, version: int | None = None) -> DataFrame:
+        """Write a new version and return it read back from storage."""
+        path = self._path(name, self._next(self._versions(name, finished=False), version))
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
 
-        With ``partition_by`` the table is laid out in day folders, rows
-        clustered by ``sort_by`` inside each file so parquet statistics can skip.
-        """
-        existing = self._versions(name, finished=False)
+    def _next(self, existing: list[tuple], version: int | None = None) -> tuple[int, int]:
         if version is None:
             version = self.day if self.day is not None else existing[-1][0] + 1 if existing else 0
-        path = self._path(name, (version, sum(v == version for v, _ in existing)))
-        w = df
-        if partition_by:
-            # Shuffle on the partition value plus a hash of the row key, so one
-            # large day spreads over up to ``DAY_SPREAD`` tasks instead of one;
-            # AQE merges the pieces again when a day is small.
-            spread = [F.pmod(F.xxhash64(*sort_by), F.lit(DAY_SPREAD))] if sort_by else []
-            w = w.repartition(*partition_by, *spread)
-        if sort_by:
-            w = w.sortWithinPartitions(*sort_by)
-        writer = w.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        return self.spark.read.parquet(path)
+        return version, sum(v[0] == version for v in existing)
+
+    # ---- tables by day: a write stores the days that it replaces, the others stay in their files
+    def write_days(self, name: str, df: DataFrame, first: dt.date, last: dt.date, sort_by: list[str],
+                   keep_from: dt.date = dt.date.min) -> None:
+        """Replace the days from ``first`` to ``last`` by ``df`` and leave out those before ``keep_from``.
+
+        Spark splits large days over several files; ``sort_by`` lets readers skip parts of them.
+        """
+        version, attempt = self._next(self._day_writes(name, finished=False))
+        folder = f"{_DAYS}={version:06d}-{attempt:04d}-{first:%Y%m%d}-{last:%Y%m%d}-{keep_from.toordinal():07d}"
+        rows = df.where(F.col("event_date").between(F.lit(max(first, keep_from)), F.lit(last)))
+        (rows.hint("rebalance", "event_date").sortWithinPartitions("event_date", *sort_by)
+         .write.mode("errorifexists").partitionBy("event_date").parquet(f"{self.root}/{name}/{folder}"))
+
+    def _day_writes(self, name: str, finished: bool = True) -> list[tuple]:
+        """Version, attempt, first and last day, first day kept and folder of every write by day, oldest first."""
+        base = self._Path(f"{self.root}/{name}")
+        out = []
+        for st in self._fs.listStatus(base) if self._fs.exists(base) else []:
+            folder = st.getPath()
+            if folder.getName().startswith(f"{_DAYS}=") and (not finished or self._fs.exists(self._Path(folder, "_SUCCESS"))):
+                version, attempt, first, last, kept = folder.getName().split("=")[1].split("-")
+                out.append((int(version), int(attempt), dt.datetime.strptime(first, "%Y%m%d").date(),
+                            dt.datetime.strptime(last, "%Y%m%d").date(), dt.date.fromordinal(int(kept)), folder))
+        return sorted(out, key=lambda w: w[:2])
+
+    def _read_days(self, name: str, version: int | None) -> DataFrame | None:
+        held: dict[dt.date, str] = {}
+        for number, _, first, last, kept, folder in self._day_writes(name):
+            if version is not None and number >= version:
+                break
+            held = {day: path for day, path in held.items() if day >= kept and not first <= day <= last}
+            for st in self._fs.listStatus(folder):
+                if st.getPath().getName().startswith("event_date="):
+                    held[dt.date.fromisoformat(st.getPath().getName().split("=")[1])] = st.getPath().toString()
+        if not held:
+            return None
+        return self.spark.read.option("basePath", f"{self.root}/{name}").parquet(*held.values()).drop(_DAYS)
 
     # ---- micro-batch writes: one version per batch id, so a replayed batch is a no-op
     def has_version(self, name: str, version: int) -> bool:
@@ -91,7 +114,7 @@ class ResultStore:
     def read_before(self, name: str, version: int | None) -> DataFrame | None:
         """The newest finished version older than ``version`` (None: the newest of all)."""
         found = [v for v in self._versions(name) if version is None or v[0] < version]
-        return self.spark.read.parquet(self._path(name, found[-1])) if found else None
+        return self.spark.read.parquet(self._path(name, found[-1])) if found else self._read_days(name, version)
 
     def read_after(self, name: str, version: int | None) -> DataFrame | None:
         """The rows of every version after ``version`` (None: of all versions) together."""

@@ -40,6 +40,22 @@ def test_a_store_of_a_day_reads_no_later_day_and_skips_failed_writes(spark, tmp_
     assert one.read("t").count() == 4
 
 
+def test_a_write_by_day_leaves_the_files_of_other_days(spark, tmp_path):
+    day = lambda d: dt.date(2026, 12, d)
+    rows = lambda *found: spark.createDataFrame([(day(d), n) for d, n in found], "event_date date, n int")
+    held = lambda store: sorted((r.event_date.day, r.n) for r in store.read("t").collect())
+    one, two = (ResultStore(spark, str(tmp_path), day(d)) for d in (3, 4))
+    one.write_days("t", rows((1, 1), (2, 1), (3, 1)), day(1), day(3), ["n"])
+    files = {f: f.stat().st_mtime_ns for f in tmp_path.rglob("*.parquet")}
+    two.write_days("t", rows((4, 2)), day(3), day(4), ["n"], keep_from=day(2))
+    assert held(two) == [(2, 1), (4, 2)] and held(one) == [(1, 1), (2, 1), (3, 1)]        # the third is empty now
+    assert all(f.stat().st_mtime_ns == at for f, at in files.items())
+    next((tmp_path / "t").glob("days=*-20261204-*/_SUCCESS")).unlink()                    # as if that write had failed
+    assert held(two) == held(one)
+    two.write_days("t", rows((4, 3)), day(4), day(4), ["n"])
+    assert held(two) == [(1, 1), (2, 1), (3, 1), (4, 3)]
+
+
 def test_synced_tables_go_on_from_the_stored_ones(spark, sf0001, tmp_path):
     labels = [{r.change_status for r in lookup_sync(spark, sf0001, str(tmp_path)).collect()} for _ in range(2)]
     assert labels == [{"added"}, {"updated"}]
