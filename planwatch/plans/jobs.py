@@ -159,8 +159,10 @@ def late_export_correction(spark: SparkSession, tables_dir: str, store_dir: str
     days = changes.agg(F.min("event_date"), F.max("event_date")).first()
     if days[0] is not None:
         corrected = changes.select("property_id", "event_date", "event_name", "platform", F.col("final_count").alias("event_count"))
-        others = store.read("platform_counts").join(corrected, ["property_id", "event_date"], "left_anti")
-        store.write_days("platform_counts", others.unionByName(corrected), *days, keys)
+        held = store.read("platform_counts")
+        if held is not None:
+            corrected = corrected.unionByName(held.join(corrected, ["property_id", "event_date"], "left_anti"))
+        store.write_days("platform_counts", corrected, *days, keys)
     return changes
 
 

@@ -40,19 +40,20 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
 
     When the setting is unset and Spark runs in local mode (tests, a laptop),
-    a private folder is created and recorded in the setting. On a cluster the
-    setting must name shared storage; a machine-local folder would be lost with
-    its executor, so this raises instead of guessing.
+    the session's checkpoint folder serves, a new private one if it has none. On
+    a cluster the setting must name shared storage; a machine-local folder would
+    be lost with its executor, so this raises instead of guessing.
     """
+    context = spark.sparkContext
     d = spark.conf.get(CHECKPOINT_CONF, None)
     if not d:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder for this cluster")
-        d = tempfile.mkdtemp(prefix="planwatch-")
-        spark.conf.set(CHECKPOINT_CONF, d)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(os.path.join(d, "rdd-checkpoints"))
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="planwatch-"))
+        return context.getCheckpointDir()
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(os.path.join(d, "rdd-checkpoints"))
     return d
 
 
