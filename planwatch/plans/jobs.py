@@ -31,6 +31,7 @@ from planwatch.session import new_run_dir
 from planwatch.sources import settings as st
 from planwatch.sources.log import days_between, parse_day, with_day
 from planwatch.sources.log import feed_coverage as _feed_coverage
+from planwatch.sources.plan import parse_plan_events, read_event_sheets
 from planwatch.sources.store import ResultStore
 from planwatch.sources.tables import AuditTables
 
@@ -67,6 +68,14 @@ def parsed_plan_parameters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return AuditTables(spark, tables_dir).plan_parameters
 
 
+def import_event_sheets(spark: SparkSession, sheets_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Typed event-sheet rows from exported text files; other lines are stored as ``broken_lines``."""
+    store = ResultStore(spark, store_dir or new_run_dir(spark, "sheet-import"))
+    rows, broken = read_event_sheets(spark, sheets_dir)
+    store.write("broken_lines", broken)
+    return store.write("plan_events", parse_plan_events(rows).drop("loaded_at"))
+
+
 def event_exclusions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Event names left out of the audits and of anomaly detection, per property."""
     return st.event_exclusions(AuditTables(spark, tables_dir).settings)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planwatch.functions.text import clean_text, parse_flag, parse_list
@@ -60,6 +60,38 @@ def parse_plan_events(raw: DataFrame, loaded_at=None) -> DataFrame:
     )
 
 
+# Columns of the event sheet as they stand in exported text files, with the types of those that aren't text.
+EVENT_SHEET = {"row_id": "bigint", "property_id": "bigint", "selected": "boolean", "edited_at": "timestamp_ntz",
+               **dict.fromkeys((*EVENT_TEXT, *EVENT_FLAGS, *EVENT_LISTS), "string")}
+
+
+def _unescape(cell: Column) -> Column:
+    """Undo ``\\\\``, ``\\n``, ``\\r`` and ``\\t``, which JSON text writes alike; other text stays as it is."""
+    quoted = F.concat(F.lit('["'), F.replace(cell, F.lit('"'), F.lit('\\"')), F.lit('"]'))
+    plain = F.get(F.from_json(quoted, "array<string>", {"allowUnquotedControlChars": "true"}), F.lit(0))
+    return F.when(cell.contains("\\"), F.coalesce(plain, cell)).otherwise(cell)
+
+
+def read_event_sheets(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Raw event-sheet rows of all comma-separated files in ``folder``, and the lines that are no row.
+
+    Every file has a line with the column names, in an order of its own. Each sheet row is one line:
+    text stands in quotes, with quotes doubled and backslashes and line breaks escaped. Lines with
+    another number of cells come back with their file's name.
+    """
+    cells = ", ".join(f"c{i} string" for i in range(len(EVENT_SHEET)))
+    lines = spark.read.text(folder, recursiveFileLookup=True).select("value", F.col("_metadata.file_path").alias("file"))
+    read = lines.where("value != ''").withColumn("row", F.from_csv("value", f"{cells}, broken string", {
+        "escape": '"', "columnNameOfCorruptRecord": "broken", "maxCharsPerColumn": "-1"}))
+    good = read.where("row.broken IS NULL").select("file", F.array(*[f"row.c{i}" for i in range(len(EVENT_SHEET))]).alias("cells"))
+    names = F.array_sort(F.lit(sorted(EVENT_SHEET)))
+    is_header = F.coalesce(F.array_sort("cells") == names, F.lit(False))
+    headers = good.where(is_header).select("file", F.col("cells").alias("names")).distinct()
+    by_name = good.where(~is_header).join(headers, "file").select(F.map_from_arrays("names", "cells").alias("cell"))
+    rows = by_name.select(*[_unescape(F.col("cell")[name]).try_cast(kind).alias(name) for name, kind in EVENT_SHEET.items()])
+    return rows, read.where("row.broken IS NOT NULL").select("file", F.col("value").alias("line"))
+
+
 def parse_plan_parameters(raw: DataFrame, loaded_at=None) -> DataFrame:
     """Typed dictionary rows with the scope normalised to ``EVENT``, ``USER`` or ``ITEM``."""
     return raw.select(

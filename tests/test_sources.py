@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from planwatch.sources.plan import EVENT_SHEET, read_event_sheets
 from planwatch.sources.log import resolve_feeds
 from planwatch.sources.settings import event_exclusions, parameter_exclusions
 from tests.rows import event, log_df
@@ -41,3 +42,18 @@ def test_resolve_feeds_takes_no_day_twice(spark):
     got2 = resolve_feeds(daily2, intraday, dt.date(2026, 12, 30), dt.date(2026, 12, 29))
     names2 = sorted((r.property_id, str(r.event_date), r.event_name) for r in got2.collect())
     assert names2 == [(1, "2026-12-29", "final"), (1, "2026-12-30", "today"), (2, "2026-12-29", "late2")]
+
+
+def test_event_sheets_keep_every_cell_whatever_the_column_order(spark, tmp_path):
+    names = list(EVENT_SHEET)
+    cells = {"row_id": "1", "property_id": "7", "event_name": '"a ""b"", c"', "event_description": r'"C:\\new\tx\n\"',
+             "event_comment": r'"x\\n\ny"', "event_parameters": '""'}
+    for number, order in enumerate((names, names[::-1])):
+        row = ",".join(cells.get(n, "") for n in order)
+        (tmp_path / f"{number}.csv").write_text(f"{','.join(order)}\n{row}\nonly,two\n", encoding="utf-8")
+    rows, broken = read_event_sheets(spark, str(tmp_path))
+    first, second = rows.collect()
+    assert first == second and (first.row_id, first.property_id, first.event_name) == (1, 7, 'a "b", c')
+    assert first.event_comment == "x\\n\ny" and first.event_group is None
+    assert first.event_description == r"C:\\new\tx\n" + "\\"        # a stray backslash: the cell stays as written
+    assert sorted(r.file[-5:] for r in broken.collect()) == ["0.csv", "1.csv"]
