@@ -198,12 +198,12 @@ class AuditRun:
 
     @cached_property
     def event_counts(self) -> DataFrame:
-        """Sparse daily event counts: the one aggregation pass over the log's event columns."""
-        return ct.event_daily_counts(self.event_rows)
+        """Daily counts of the events that occur: the one pass over the log's event columns."""
+        return self._k(ct.event_daily_counts(self.event_rows), "event_counts")
 
     @cached_property
     def event_keys(self) -> DataFrame:
-        # Observed keys come from the aggregate, so the log is scanned once.
+        # Observed keys come from the stored counts, so the log is scanned once.
         observed = self.event_counts.select("property_id", "event_name").distinct()
         planned = self.published_events.select("property_id", "event_name")
         return observed.unionByName(planned).distinct()
