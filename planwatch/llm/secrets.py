@@ -1,7 +1,8 @@
 """Secrets in texts: known forms by pattern, others by a battery of randomness tests.
 
 Known forms are assignments to password-like names, access keys and long hexadecimal runs. Beyond
-them, every long run of key characters is tested. Its encoding is inferred from its characters. A
+them, every long run of key characters is tested; a name and the key assigned to it are runs of
+their own. Its encoding is inferred from its characters. A
 random key uses the encoding's alphabet evenly (chi-squared), switches between kinds of characters
 as often as chance has it (runs), and says nothing about the next character (serial correlation).
 A run that fails evenness or independence isn't random. For the rest, the number of switches gives
@@ -23,6 +24,9 @@ from planwatch.llm.words import run_spans
 
 ASSIGNED = re.compile(rb"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE)
 ACCESS_KEY = re.compile(rb"AKIA[A-Z0-9]+")
+# The "=" after an encoded key, which no further key character follows; base32 has up to six.
+PADDING = re.compile(rb"=*(?![A-Za-z0-9+/_=-])")
+MOST_PADDING = 6
 LEAST_ASSIGNED, LEAST_ACCESS, LEAST_HEX, LEAST_RANDOM = 6, 20, 24, 20
 KINDS = ("assign", "access", "hex", "random")
 
@@ -90,8 +94,10 @@ def secret_spans(data: np.ndarray, offsets: np.ndarray) -> list[list[tuple[int,
     for k, a, b in runs(_HEX[data], LEAST_HEX):
         found[k].append((2, a, b))
     others: dict[int, list[tuple[int, int]]] = {}
-    for k, a, b in runs((_KIND > 0)[data] | (data == 61), LEAST_RANDOM):
-        if all(b <= x or y <= a for _, x, y in found[k]):
+    for k, a, b in runs((_KIND > 0)[data], LEAST_RANDOM - MOST_PADDING):
+        padding = PADDING.match(whole, int(offsets[k]) + b, int(offsets[k + 1]))
+        b += len(padding[0]) if padding else 0
+        if b - a >= LEAST_RANDOM and all(b <= x or y <= a for _, x, y in found[k]):
             others.setdefault(k, []).append((a, b))
     for k, spans in others.items():
         found[k] += [(3, a, b) for a, b in random_runs(whole[offsets[k]:offsets[k + 1]], spans)]
