@@ -1,16 +1,16 @@
-"""Scores of texts under a byte-level model: prediction by partial matching over words.
+"""Scores of texts under a byte-level model: prediction by partial matching over whole texts.
 
-The model is a trie of the bytes that precede a byte within its word, with counts from the corpus.
-A byte unseen after its longest known context escapes to the next shorter one, where the bytes of
-the longer context are excluded. How likely an escape is follows from how many different bytes
-have come after a context (PPM method C). Texts are lower-case words and one end; each word ends
-with a mark, and the end is a word without bytes.
+The model is a trie of the bytes that precede a byte in its text, with counts from the corpus. A
+byte unseen after its longest known context escapes to the next shorter one, where the bytes of the
+longer context are excluded. How likely an escape is follows from how many different bytes have come
+after a context (PPM method C). Texts are lower-case words and one end; each word ends with a mark,
+and the end is a word without bytes. Contexts run over the marks into the words before.
 
 The trie grows with the corpus, so it is never in one place: tasks hold its branches by the last two
-bytes of a context, which is where a context and the shorter ones within it meet. Every byte of a
-word is scored once per distinct context, every word once, and both reach the texts by joins. The
-most frequent contexts and words are broadcast instead, in bounded number, which keeps them out of
-those joins.
+bytes of a context, which is where a context and the shorter ones within it meet. Every byte is
+scored once per distinct context, and the scores reach the texts by a join, as the frequencies of
+words do. The most frequent contexts and words are broadcast instead, in bounded number, which keeps
+them out of those joins.
 """
 
 from __future__ import annotations
@@ -37,6 +37,8 @@ FREQUENT_CODES = 2 ** 20
 FREQUENT_WORDS = 2 ** 18
 # Distinct words that a task counts before it passes them on.
 COUNTED_WORDS = 400_000
+# Distinct contexts, likewise.
+COUNTED_CODES = 2 ** 21
 
 _BEGIN, _END = 0x0A, 0x20
 # The lowest code with two bytes of context. There are no more than 2**17 codes below it.
@@ -77,9 +79,16 @@ def count_words(docs: DataFrame, trains: str = "trains") -> DataFrame:
             .groupBy("word").agg(F.sum("times").alias("times")))
 
 
+def text_bytes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Lower-case texts with one mark after each word, as ``word_bytes`` gives them."""
+    whole = data.tobytes()
+    texts = [b" ".join([*whole[a:b].lower().split(), b""]) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)]
+    return word_bytes(pa.array(texts, pa.large_binary()))
+
+
 def word_bytes(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The words between begin and end marks; where each begins, and each byte's place in its word."""
-    texts = words.cast(pa.large_string())
+    """Words or texts between begin and end marks; where each begins, and each byte's place in it."""
+    texts = words.cast(pa.large_binary())
     data = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)
     ends = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
     sizes = np.diff(ends)
@@ -95,7 +104,7 @@ def word_bytes(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def context_codes(data: np.ndarray, place: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where a byte has ``order`` bytes before it in its word, and the code of both together."""
+    """Where a byte has ``order`` bytes before it in its text, and the code of both together."""
     at = np.flatnonzero(place >= max(order, 1))
     code = np.full(len(at), order + 1, dtype=np.uint64)
     for back in range(order, -1, -1):
@@ -105,32 +114,54 @@ def context_codes(data: np.ndarray, place: np.ndarray, order: int) -> tuple[np.n
 
 def longest_codes(data: np.ndarray, place: np.ndarray) -> np.ndarray:
     """The code of every byte but the begin marks, with the longest context that it has."""
-    longest = np.zeros(len(data), dtype=np.uint64)
-    for order in range(1, LONGEST_CONTEXT + 1):
-        at, code = context_codes(data, place, order)
-        longest[at] = code
-    return longest[place > 0]
+    code = data.astype(np.uint64)
+    for back in range(1, LONGEST_CONTEXT + 1):
+        code[back:] |= np.where(place[back:] >= back, data[:-back].astype(np.uint64) << np.uint64(8 * back), np.uint64(0))
+    size = np.minimum(place, LONGEST_CONTEXT).astype(np.uint64) + np.uint64(1)
+    return (code | size << np.uint64(8) * size)[place > 0]
 
 
-def count_contexts(words: DataFrame) -> DataFrame:
-    """``code`` (order, context and byte), ``times`` in training and ``uses`` by distinct words."""
+def count_contexts(docs: DataFrame, trains: str = "trains") -> DataFrame:
+    """``code`` (order, context and byte), ``times`` in training texts and ``uses`` in all texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            data, first, place = word_bytes(batch.column(0))
-            times = np.repeat(batch.column(1).to_numpy(), np.diff(np.append(first, len(data))))
+        parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+
+        def flush() -> Iterator[pa.RecordBatch]:
+            codes, times, uses = sum_by_code(*map(np.concatenate, zip(*parts, strict=True)))
+            parts.clear()
+            orders = _orders(codes)
             for order in range(LONGEST_CONTEXT + 1):
-                at, code = context_codes(data, place, order)
-                distinct, where, uses = np.unique(code, return_inverse=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(distinct.astype(np.int64)), pa.array(np.bincount(where, weights=times[at]).astype(np.int64)), pa.array(uses)],
-                    names=["code", "times", "uses"])
+                at = orders >= order
+                size = np.uint64(8 * (order + 1))
+                shorter = np.uint64(order + 1) << size | codes[at] & ((np.uint64(1) << size) - np.uint64(1))
+                counted = sum_by_code(shorter, times[at], uses[at])
+                yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in counted], names=["code", "times", "uses"])
 
-    return (words.select("word", "times").mapInArrow(run, "code bigint, times bigint, uses bigint")
+        for batch in batches:
+            for rows, data, offsets in text_slices(batch):
+                inner, first, place = text_bytes(data, offsets)
+                codes = longest_codes(inner, place)
+                learn = np.repeat(np.array(rows.column(0).to_pylist(), dtype=bool), np.diff(np.append(first, len(inner))) - 1)
+                for some, weight in ((codes[learn], 1), (codes[~learn], 0)):
+                    distinct, uses = np.unique(some, return_counts=True)
+                    parts.append((distinct, uses * weight, uses))
+                if sum(len(codes) for codes, _, _ in parts) > COUNTED_CODES:
+                    parts[:] = [sum_by_code(*map(np.concatenate, zip(*parts, strict=True)))]
+                    if len(parts[0][0]) > COUNTED_CODES // 2:
+                        yield from flush()
+        if parts:
+            yield from flush()
+
+    return (docs.select(F.col(trains), "text").mapInArrow(run, "code bigint, times bigint, uses bigint")
             .groupBy("code").agg(F.sum("times").alias("times"), F.sum("uses").alias("uses")))
 
 
+def sum_by_code(codes: np.ndarray, times: np.ndarray, uses: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted distinct codes with the sums of their counts."""
+    distinct, where = np.unique(codes, return_inverse=True)
+    return distinct, *(np.bincount(where, weights=c, minlength=len(distinct)).astype(np.int64) for c in (times, uses))
+
+
 @dataclass
 class ContextTrie:
     """Sorted codes with their counts, and for each context its total, distinct and excluded counts."""
@@ -236,34 +267,15 @@ def most_frequent(rows: DataFrame, times: str, most: int) -> DataFrame:
     return rows.where(power >= lowest)
 
 
-def score_words(counted: DataFrame) -> DataFrame:
-    """``word`` (its hash), ``times`` and ``model``: the log10 probability of each counted word."""
-    codes = materialize(score_contexts(materialize(count_contexts(counted), "contexts")), "codes")
-    top = most_frequent(codes, "uses", FREQUENT_CODES).toArrow().sort_by("code")
-    frequent = counted.sparkSession.sparkContext.broadcast([top.column("code").to_numpy(), top.column("model").to_numpy()])
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, model = frequent.value
+def hash_words(counted: DataFrame) -> DataFrame:
+    """The counted words by their hash."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            data, first, place = word_bytes(batch.column(0))
-            ends = np.append(first[1:], len(data))
-            hashes = word_hashes(data.astype(np.uint8), first + 1, ends - 1)
-            wanted = longest_codes(data, place).astype(np.int64)
-            word = np.repeat(np.arange(len(first)), ends - first - 1)
-            at, hit = find(known, wanted)
-            sums = np.bincount(word[hit], weights=model[at[hit]], minlength=len(first))
-            rare = np.concatenate(([0], np.cumsum(np.bincount(word[~hit], minlength=len(first)))))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes.view(np.int64)), batch.column(1), pa.array(sums),
-                 pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(wanted[~hit]))], names=["word", "times", "model", "rare"])
-
-    partly = materialize(counted.select("word", "times").mapInArrow(
-        score, "word bigint, times bigint, model double, rare array<bigint>"), "partly")
-    rest = (partly.select("word", F.explode("rare").alias("code")).join(codes, "code")
-            .select("word", F.lit(0).cast("long").alias("times"), "model"))
-    return partly.drop("rare").unionByName(rest).groupBy("word").agg(F.sum("times").alias("times"), F.sum("model").alias("model"))
+            for rows, data, offsets in text_slices(batch, "word"):
+                hashes = word_hashes(data, offsets[:-1], offsets[1:])
+                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), rows.column(1)], names=["word", "times"])
+
+    return counted.select("word", "times").mapInArrow(run, "word bigint, times bigint")
 
 
 def score_texts(docs: DataFrame, trains: str = "trains", keep: list[str] | None = None) -> DataFrame:
@@ -278,14 +290,16 @@ def score_texts(docs: DataFrame, trains: str = "trains", keep: list[str] | None
     tokens, distinct = corpus[0] or 0, corpus[1]
     whole = math.log10(tokens + distinct + 1)
 
-    words = materialize(score_words(counted), "words")
+    words = materialize(hash_words(counted), "words")
     top = most_frequent(words, "times", FREQUENT_WORDS).toArrow().sort_by("word")
+    codes = materialize(score_contexts(materialize(count_contexts(docs, trains), "contexts")), "codes")
+    top_codes = most_frequent(codes, "uses", FREQUENT_CODES).toArrow().sort_by("code")
     frequent = docs.sparkSession.sparkContext.broadcast(
-        [top.column("word").to_numpy(), np.log10(top.column("times").to_numpy() + 1.0) - whole,
-         top.column("model").to_numpy(), top.column("times").to_numpy() > 0])       # 2**18 rows at most
+        [top.column("word").to_numpy(), np.log10(top.column("times").to_numpy() + 1.0) - whole, top.column("times").to_numpy() > 0,
+         top_codes.column("code").to_numpy(), top_codes.column("model").to_numpy()])       # 2**18 and 2**20 rows at most
 
     def setup():
-        known, base, model, seen = frequent.value
+        known, base, seen, known_codes, model = frequent.value
         end = word_hashes(np.zeros(0, dtype=np.uint8), np.zeros(1, dtype=np.int64), np.zeros(1, dtype=np.int64))
         number = TaskContext.get().partitionId() << 40
 
@@ -293,13 +307,22 @@ def score_texts(docs: DataFrame, trains: str = "trains", keep: list[str] | None
             nonlocal number
             starts, ends, bounds = word_spans(data, offsets)
             hashes = word_hashes(data, starts, ends)
-            out = [[] for _ in range(6)]
-            for a, b in zip(bounds[:-1], bounds[1:], strict=True):
-                distinct, times = np.unique(np.concatenate((hashes[a:b], end)).view(np.int64), return_counts=True)
-                at, hit = find(known, distinct)
-                at, rare = at[hit], [{"word": w, "n": n} for w, n in zip(distinct[~hit].tolist(), times[~hit].tolist(), strict=True)]
-                times = times[hit]
-                for column, value in zip(out, (number, b - a + 1, times[seen[at]].sum(), times @ base[at], times @ model[at], rare), strict=True):
+            inner, first, place = text_bytes(data, offsets)
+            codes = longest_codes(inner, place).astype(np.int64)
+            codes_before = np.append(first, len(inner)) - np.arange(len(first) + 1)         # begin marks have no code
+
+            def look_up(values, table, name):
+                """Where the frequent ones stand, how often each occurs, and the others."""
+                distinct, times = np.unique(values, return_counts=True)
+                at, hit = find(table, distinct)
+                return at[hit], times[hit], [{name: v, "n": n} for v, n in zip(distinct[~hit].tolist(), times[~hit].tolist(), strict=True)]
+
+            out = [[] for _ in range(7)]
+            for a, b, c, d in zip(bounds[:-1], bounds[1:], codes_before[:-1], codes_before[1:], strict=True):
+                at, times, rare = look_up(np.concatenate((hashes[a:b], end)).view(np.int64), known, "word")
+                code_at, code_times, rare_codes = look_up(codes[c:d], known_codes, "code")
+                for column, value in zip(out, (number, b - a + 1, times[seen[at]].sum(), times @ base[at], code_times @ model[code_at],
+                                               rare, rare_codes), strict=True):
                     column.append(value)
                 number += 1
             return out
@@ -308,13 +331,15 @@ def score_texts(docs: DataFrame, trains: str = "trains", keep: list[str] | None
     kept = [c for c in (docs.columns if keep is None else keep)
             if c not in ("n_tokens", "n_known", "train_tokens", "base_score", "score")]
     fields = ("text_number bigint, n_tokens bigint, frequent_known bigint, frequent_base double, frequent_model double, "
-              "rare array<struct<word:bigint,n:bigint>>")
+              "rare array<struct<word:bigint,n:bigint>>, rare_codes array<struct<code:bigint,n:bigint>>")
     texts = materialize(annotate(docs, setup, fields, kept), "texts")
-    rare = (texts.select("text_number", F.inline("rare")).join(words, "word").groupBy("text_number")
-            .agg(F.sum(F.when(F.col("times") > 0, F.col("n")).otherwise(0)).alias("rare_known"),
-                 F.sum(F.col("n") * (F.log10(F.col("times") + F.lit(1.0)) - F.lit(whole))).alias("rare_base"),
-                 F.sum(F.col("n") * F.col("model")).alias("rare_model")))
+    rare_words = texts.select("text_number", F.inline("rare")).join(words, "word").select(
+        "text_number", F.when(F.col("times") > 0, F.col("n")).otherwise(0).alias("known"),
+        (F.col("n") * (F.log10(F.col("times") + F.lit(1.0)) - F.lit(whole))).alias("base"), F.lit(0.0).alias("model"))
+    rare_codes = texts.select("text_number", F.inline("rare_codes")).join(codes, "code").select(
+        "text_number", F.lit(0).cast("long").alias("known"), F.lit(0.0).alias("base"), (F.col("n") * F.col("model")).alias("model"))
+    rare = rare_words.unionByName(rare_codes).groupBy("text_number").agg(*(F.sum(c).alias(f"rare_{c}") for c in ("known", "base", "model")))
     both = lambda name: F.col(f"frequent_{name}") + F.coalesce(F.col(f"rare_{name}"), F.lit(0))
-    return texts.drop("rare").join(rare, "text_number", "left").select(
+    return texts.drop("rare", "rare_codes").join(rare, "text_number", "left").select(
         *kept, "n_tokens", both("known").alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
         both("base").alias("base_score"), both("model").alias("score"))

@@ -46,6 +46,14 @@ def test_language_model_counts_and_prefers_known_text(documents):
     assert rows[60].score == rows[61].score > rows[62].score > rows[63].score
 
 
+def test_the_order_of_words_counts(documents):
+    draw = random.Random(3)
+    fluent = [" ".join(["the river runs under green stone"] * draw.randint(3, 9)) for _ in range(40)]
+    docs = documents([*fluent, "the river runs  under\ngreen stone", "stone the green runs river under"]).withColumn("trains", F.col("doc_id") < 40)
+    scores = {r.doc_id: r.score for r in score_texts(docs, keep=["doc_id"]).collect()}
+    assert scores[40] > scores[41] + 3
+
+
 def test_scores_are_the_same_without_broadcast_rows(documents, monkeypatch):
     draw = random.Random(2)
     docs = documents([prose(draw, 5 + i) for i in range(30)] + [None, "", "zq" * 500]).withColumn("trains", F.col("doc_id") % 3 > 0)
