@@ -74,6 +74,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCU
     """
     known = (labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
              .select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropDuplicates(["doc_id"])
+             .join(docs.select("doc_id"), "doc_id", "left_semi")        # labels of other documents don't count
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
     # The limit above bounds this side to ``most`` rows of two numbers.
     chosen = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")

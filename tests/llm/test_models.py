@@ -65,6 +65,14 @@ def test_scores_are_the_same_without_broadcast_rows(documents, monkeypatch):
     assert score_texts(docs.limit(0)).count() == 0
 
 
+def test_labels_of_absent_documents_take_no_place_in_training(spark, documents):
+    draw = random.Random(5)
+    docs = documents([prose(draw) + (" you nasty troll" if i % 2 else "") for i in range(400)]).where("doc_id >= 300")     # made up for this test
+    labels = spark.range(400).selectExpr("id AS doc_id", "CAST(id % 2 AS int) AS toxic")
+    model = train_toxicity(docs, labels, most=100)
+    assert model.any() and np.array_equal(model, train_toxicity(docs, labels.where("doc_id >= 300"), most=100))
+
+
 def test_classifiers_on_held_out_texts(spark, documents):
     draw = random.Random(4)
     toxic = [i % 4 == 0 for i in range(600)]
