@@ -16,8 +16,10 @@ from planwatch.llm.frames import materialize
 from planwatch.llm.language_model import score_texts
 from planwatch.llm.near_duplicates import near_duplicate_groups
 from planwatch.llm.packing import pack, tokenized_pieces
+from planwatch.llm.periodic_runs import find_periodic_runs
 from planwatch.llm.quality import describe_texts, score_quality, train_quality
 from planwatch.llm.quality_rules import apply_quality_rules
+from planwatch.llm.repeated_lines import remove_repeated_lines
 from planwatch.llm.secrets import find_secrets
 from planwatch.llm.toxicity import score_toxicity, train_toxicity
 from planwatch.llm.top_k import exact_top_k, quantize
@@ -111,3 +113,18 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = train_quality(described, _table(spark, folder, "labels").where(~held_out))
     return score_quality(described, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that an earlier one also holds: counts, and a digest of what stays."""
+    return remove_repeated_lines(_table(spark, folder, "documents")).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def summarize_runs(docs: DataFrame) -> DataFrame:
+    """Per document the number of periodic runs, the one with the most periods, and digests of all runs and of the collapsed text."""
+    more = lambda best, run: F.when(run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best)
+    written = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"].cast("string"), r["length"].cast("string"), r["period"].cast("string")), F.lit("\n")))
+    found = find_periodic_runs(docs, ["doc_id"]).withColumn("best", F.reduce("runs", F.get("runs", F.lit(0)), more))
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+                        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+                        F.sha2(F.array_join(written, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
