@@ -46,16 +46,17 @@ def _platform_sums(weight: Column, prefix: str = "") -> list[Column]:
             for p, c in PLATFORM_COLS.items()]
 
 
-def event_daily_counts(log: DataFrame) -> DataFrame:
+def event_daily_counts(log: DataFrame, *more: Column) -> DataFrame:
     """Rows per property, day and event, one column per platform; ``count_total`` is their sum.
 
-    Expects a log already restricted to the three platforms (``filter_events``).
+    Expects a log already restricted to the three platforms (``filter_events``). ``more`` aggregates
+    follow as further columns.
     """
     one = F.lit(1).cast("bigint")
-    agg = log.groupBy("property_id", "event_date", "event_name").agg(*_platform_sums(one))
-    return agg.select("property_id", "event_date", "event_name",
-                      (F.col("count_web") + F.col("count_android") + F.col("count_ios")).alias("count_total"),
-                      "count_web", "count_android", "count_ios")
+    keys = ["property_id", "event_date", "event_name"]
+    agg = log.groupBy(*keys).agg(*_platform_sums(one), *more)
+    return agg.select(*keys, (F.col("count_web") + F.col("count_android") + F.col("count_ios")).alias("count_total"),
+                      *agg.columns[len(keys):])
 
 
 def densify(counts: DataFrame, keys: DataFrame, key_cols: list[str], start: dt.date, end: dt.date,

@@ -25,7 +25,7 @@ from planwatch.operators import plan as pl
 from planwatch.operators import reconcile as rc
 from planwatch.session import new_run_dir
 from planwatch.sources import settings as st
-from planwatch.sources.log import latest_day, resolve_feeds
+from planwatch.sources.log import day_text, late_properties, latest_day, resolve_feeds, with_day
 from planwatch.sources.store import ResultStore
 from planwatch.sources.tables import AuditTables
 
@@ -68,7 +68,7 @@ def audit_day(tables: AuditTables) -> dt.date:
     named = os.environ.get(AS_OF_VARIABLE)
     if named:
         return dt.date.fromisoformat(named)
-    return latest_day(*[f for f in (tables.event_log, tables.intraday_log, tables.fresh_log) if f is not None])
+    return latest_day(*[f for f in (tables.event_log, tables.intraday_log) if f is not None])
 
 
 class AuditRun:
@@ -76,18 +76,22 @@ class AuditRun:
 
     ``first_run`` selects the extended look-back. ``previous`` may hold the
     stored tables of the last run (``event_status``, ``parameter_status``,
-    ``event_first_seen``, ``parameter_first_seen``).
+    ``event_first_seen``, ``parameter_first_seen``). With ``fresh``, properties
+    that have a fresh export are read from it. ``days`` takes the place of the
+    window: a run that only counts these past days, from the daily export.
     """
 
     def __init__(self, tables: AuditTables, cfg: AuditConfig, first_run: bool = True,
                  share_host: str = DEFAULT_SHARE_HOST, previous: dict | None = None,
-                 store: ResultStore | None = None):
+                 store: ResultStore | None = None, fresh: bool = False, days: list[dt.date] | None = None):
         self.tables = tables
+        self.fresh = fresh
+        self.days = days
         self.cfg = cfg
         self.first_run = first_run
         self.share_host = share_host
         self.previous = previous or {}
-        self.start = cfg.window_start(first_run)
+        self.start = cfg.window_start(first_run) if days is None else min(days)
         # Daily tables detection reads; a stored refresh points these at the
         # stored history (365 days), a single run uses its own window.
         self.history: dict[str, DataFrame] = {}
@@ -143,11 +147,20 @@ class AuditRun:
         return self.cfg.as_of
 
     # ------------------------------------------------------------ inputs
+    @cached_property
+    def final_before(self) -> dt.date:
+        """The first day of the window whose final export isn't there for every property."""
+        t, yesterday = self.tables, self.as_of - dt.timedelta(days=1)
+        late = t.intraday_log is not None and not late_properties(t.event_log, t.intraday_log, yesterday).isEmpty()
+        return yesterday if late else self.as_of
+
     @cached_property
     def log(self) -> DataFrame:
         """The resolved log of ``[start, as_of]``: no property-day from two feeds."""
         t = self.tables
-        return resolve_feeds(t.event_log, t.intraday_log, self.as_of, self.start, fresh=t.fresh_log)
+        if self.days is not None:
+            return with_day(t.event_log.where(F.col("event_date").isin([day_text(d) for d in self.days])))
+        return resolve_feeds(t.event_log, t.intraday_log, self.as_of, self.start, fresh=t.fresh_log if self.fresh else None)
 
     @input_derived
     def audit_excluded(self) -> DataFrame:
@@ -210,9 +223,8 @@ class AuditRun:
 
     @cached_property
     def event_daily(self) -> DataFrame:
-        return self._k(ct.densify(self.event_counts, self.event_keys, ["property_id", "event_name"], self.start,
-                                  self.as_of).select("property_id", "event_date", "event_name", *ct.COUNT_COLS),
-                       "event_daily")
+        return ct.densify(self.event_counts, self.event_keys, ["property_id", "event_name"], self.start,
+                          self.as_of).select("property_id", "event_date", "event_name", *ct.COUNT_COLS)
 
     @cached_property
     def event_status(self) -> DataFrame:

@@ -32,7 +32,7 @@ from planwatch.sources import settings as st
 from planwatch.sources.log import days_between, parse_day, with_day
 from planwatch.sources.log import feed_coverage as _feed_coverage
 from planwatch.sources.plan import parse_plan_events, read_event_sheets
-from planwatch.sources.store import ResultStore
+from planwatch.sources.store import ResultStore, days_from
 from planwatch.sources.tables import AuditTables
 
 STATUS_COLS = ("property_id", "event_name", "event_group", "event_description", "status",
@@ -47,13 +47,13 @@ def _run(spark: SparkSession, tables_dir: str, **kw) -> AuditRun:
 
 # ------------------------------------------------------------------ sources
 
-def feed_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Which export feed holds which property-days, with row counts."""
+def feed_coverage(spark: SparkSession, tables_dir: str, fresh: bool = False) -> DataFrame:
+    """Which export feed holds which property-days, with row counts; with ``fresh``, also the fresh export."""
     t = AuditTables(spark, tables_dir)
     feeds = {"daily": t.event_log}
     if t.intraday_log is not None:
         feeds["intraday"] = t.intraday_log
-    if t.fresh_log is not None:
+    if fresh and t.fresh_log is not None:
         feeds["fresh"] = t.fresh_log
     return _feed_coverage(feeds)
 
@@ -159,22 +159,63 @@ def late_export_correction(spark: SparkSession, tables_dir: str, store_dir: str
         return pf.count_corrections(with_day(t.event_log.where("false")), with_day(t.event_log.where("false")), excluded)
     provisional = with_day(t.intraday_log)
     final = with_day(days_between(t.event_log, first, last))
+    days = days_from(first, last)
     counts = pf.platform_counts(provisional, excluded)
-    stored = store.read("platform_counts")
+    stored = store.read_days("platform_counts")
     if stored is not None:
         counts = stored.unionByName(counts.join(stored, ["property_id", "event_date"], "left_anti"))
-    store.write_days("platform_counts", counts, first, last, keys)
+    store.write_days("platform_counts", counts, days, keys)
     changes = store.write("count_corrections", pf.count_corrections(provisional, final, excluded))
-    days = changes.agg(F.min("event_date"), F.max("event_date")).first()
-    if days[0] is not None:
+    changed = [r.event_date for r in changes.select("event_date").distinct().collect()]       # at most those of the provisional feed
+    if changed:
         corrected = changes.select("property_id", "event_date", "event_name", "platform", F.col("final_count").alias("event_count"))
-        held = store.read("platform_counts")
-        if held is not None:
-            corrected = corrected.unionByName(held.join(corrected, ["property_id", "event_date"], "left_anti"))
-        store.write_days("platform_counts", corrected, *days, keys)
+        held = store.read_days("platform_counts")
+        corrected = corrected.unionByName(held.join(corrected, ["property_id", "event_date"], "left_anti"))
+        store.write_days("platform_counts", corrected, changed, keys)
     return changes
 
 
+def fresh_export_refresh(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Daily event counts of the audit window, from the fresh export where a property has one.
+
+    Today's events then show hours earlier. The counts are upserted into the table ``fresh_event_daily``
+    in ``store_dir`` (a new folder if none is given), and returned with the feed and the latest event.
+    """
+    r = _run(spark, tables_dir, fresh=True)
+    store = ResultStore(spark, store_dir or new_run_dir(spark, "fresh-export"))
+    keys = ["property_id", "event_date", "event_name"]
+    counts = ct.event_daily_counts(r.event_rows, F.max("event_timestamp").alias("last_event"))
+    feeds = F.lit("standard")
+    if r.tables.fresh_log is not None:
+        have = r.tables.fresh_log.select("property_id").distinct().withColumn("is_fresh", F.lit(True))
+        counts, feeds = counts.join(have, "property_id", "left"), F.when(F.col("is_fresh"), "fresh").otherwise("standard")
+    new = counts.select(*keys, feeds.alias("feed"), *ct.COUNT_COLS, "last_event")
+    days = days_from(r.start, r.as_of)
+    stored = store.read_days("fresh_event_daily")
+    if stored is not None:
+        # The days of a property are counted anew as a whole.
+        new = new.unionByName(stored.where(F.col("event_date").isin(days)).join(new, ["property_id", "event_date"], "left_anti"))
+    store.write_days("fresh_event_daily", new, days, ["property_id", "event_name"])
+    return store.read_days("fresh_event_daily").where(F.col("event_date").isin(days)).select(*new.columns)
+
+
+def missed_days_refresh(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Stored event counts after a schedule that stood still for ten days; ``filled`` marks the days caught up.
+
+    Runs the daily counts ten days before the latest day and on it, as a scheduler would after an outage. The
+    second run finds the missed days in what is stored, and fills event, parameter and session counts.
+    """
+    tables = AuditTables(spark, tables_dir)
+    last = audit_day(tables)
+    folder = store_dir or new_run_dir(spark, "missed-days")
+    for day in (last - dt.timedelta(days=10), last):
+        refresh.daily_refresh(spark, tables_dir, folder, day, steps=("events", "parameters", "sessions"), tables=tables)
+    store = ResultStore(spark, folder, last)
+    missed = store.missed_days("event_daily", AuditConfig(as_of=last).window_start(first_run=False))
+    return store.read_days("event_daily").where("count_total > 0").select(
+        "property_id", "event_date", "event_name", *ct.COUNT_COLS, F.col("event_date").isin(missed).alias("filled"))
+
+
 # ------------------------------------------------------------------- audits
 
 def event_status(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -82,30 +82,35 @@ def resolve_feeds(daily: DataFrame, intraday: DataFrame | None, as_of: dt.date,
                   fresh: DataFrame | None = None) -> DataFrame:
     """One log for ``[start, as_of]`` in which no property-day comes from two feeds.
 
-    Inputs are raw feeds (``event_date`` as text). With a fresh feed, only it is
-    read, through ``as_of``. Otherwise the daily feed is read through yesterday,
+    Inputs are raw feeds (``event_date`` as text). The daily feed is read through yesterday,
     the intraday feed for today, and the intraday feed for yesterday only for
     properties whose daily export of yesterday is missing. Older intraday days
-    (stale copies superseded by the daily export) are never read.
+    (stale copies superseded by the daily export) are never read. With a fresh
+    feed, properties that it holds on any day are read from it alone.
 
-    The "daily export of yesterday exists" test is a distinct list of property
-    ids from one day of the daily feed; the planner broadcasts it when its
-    measured size is small and shuffles otherwise.
+    The tests whether a property has a feed are distinct lists of property
+    ids; the planner broadcasts them when their measured size is small and
+    shuffles otherwise.
     """
-    if fresh is not None:
-        return with_day(days_between(fresh, start, as_of))
     yesterday = as_of - dt.timedelta(days=1)
     out = days_between(daily, start, yesterday)
     if intraday is not None:
         if start <= as_of:
             out = out.unionByName(days_between(intraday, max(start, as_of), as_of))
         if start <= yesterday:
-            have = days_between(daily, yesterday, yesterday).select("property_id").distinct()
-            late = days_between(intraday, yesterday, yesterday).join(have, "property_id", "left_anti")
-            out = out.unionByName(late)
+            out = out.unionByName(late_properties(daily, intraday, yesterday))
+    if fresh is not None:
+        out = out.join(fresh.select("property_id").distinct(), "property_id", "left_anti").select(*out.columns)
+        out = out.unionByName(days_between(fresh, start, as_of))
     return with_day(out)
 
 
+def late_properties(daily: DataFrame, intraday: DataFrame, day: dt.date) -> DataFrame:
+    """The provisional rows of ``day`` for properties whose daily export of it is missing."""
+    have = days_between(daily, day, day).select("property_id").distinct()
+    return days_between(intraday, day, day).join(have, "property_id", "left_anti")
+
+
 def latest_day(*feeds: DataFrame) -> dt.date:
     """The latest ``event_date`` held by any feed (the default ``as_of``).
 

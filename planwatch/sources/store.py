@@ -1,24 +1,45 @@
-"""Stored result tables of the daily audit, kept in one folder on shared storage.
+"""Stored result tables: plain Parquet, partitioned by the run that wrote the rows.
 
-Each write of a table goes to a new folder, named by a version and an attempt, and readers take the
-newest one that finished (has ``_SUCCESS``). A run can therefore read yesterday's table and write
-today's in the same job, and a failed write leaves the previous version in place. A daily run
-numbers its versions by day: a repeated run starts from what was stored before that day and adds an
-attempt. Writing a version is also where lineage is cut: callers continue from the table read back.
+A run writes its own partition ``run`` with Spark's dynamic partition overwrite. A repeated run thus
+replaces what it wrote before, a failed one changes nothing, and earlier runs stay readable: a run of a
+day starts from what the days before it stored. Daily runs are numbered by their day (``20261230``),
+others count up. Readers take the newest run, in tables by day the newest run of each day.
+
+A run also writes a mark, in tables by day one for each day that it covers. So a result without rows
+counts as well, and takes the place of an older one. Remove old partitions by your own rule.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_VERSION = re.compile(r"^v(\d{6})-(\d{4})$")
+# Before any day of a table: nothing is left out.
+EARLIEST = dt.date(1900, 1, 1)
+
+_OWN_COLUMNS = ("run", "is_mark", "is_final", "kept_from")
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing has been written there."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
 
-# Starts the folder names of writes by day.
-_DAYS = "days"
+
+def overwrite_partitions(rows: DataFrame, path: str, *columns: str) -> None:
+    """Replace the partitions of the table at ``path`` that ``rows`` has rows for."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path)
+
+
+def days_from(first: dt.date, last: dt.date) -> list[dt.date]:
+    return [first + dt.timedelta(days=n) for n in range((last - first).days + 1)]
 
 
 class ResultStore:
@@ -27,105 +48,78 @@ class ResultStore:
     def __init__(self, spark: SparkSession, root: str, day: dt.date | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.day = None if day is None else day.toordinal()
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def _versions(self, name: str, finished: bool = True) -> list[tuple[int, int]]:
-        """Version and attempt of every write, oldest first."""
-        base = self._Path(f"{self.root}/{name}")
-        if not self._fs.exists(base):
-            return []
-        out = []
-        for st in self._fs.listStatus(base):
-            m = _VERSION.match(st.getPath().getName())
-            if m and (not finished or self._fs.exists(self._Path(st.getPath(), "_SUCCESS"))):
-                out.append((int(m.group(1)), int(m.group(2))))
-        return sorted(out)
-
-    def _path(self, name: str, version: tuple[int, int]) -> str:
-        return f"{self.root}/{name}/v{version[0]:06d}-{version[1]:04d}"
-
-    def exists(self, name: str) -> bool:
-        return bool(self._versions(name))
-
-    def read(self, name: str) -> DataFrame | None:
-        """The newest version, up to the store's day."""
-        return self.read_before(name, None if self.day is None else self.day + 1)
+        self.run = None if day is None else int(f"{day:%Y%m%d}")
+
+    def _path(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+    def _runs(self, name: str, earlier: bool = False) -> DataFrame | None:
+        """The rows of all runs up to the store's own one (``earlier``: before it)."""
+        rows = read_stored(self.spark, self._path(name))
+        if rows is None or self.run is None:
+            return rows
+        return rows.where(F.col("run") < self.run if earlier else F.col("run") <= self.run)
+
+    def _next(self, name: str) -> int:
+        if self.run is not None:
+            return self.run
+        rows = self._runs(name)
+        return 1 if rows is None else (rows.agg(F.max("run")).first()[0] or 0) + 1
+
+    # ---- tables that every run writes whole
+    def read(self, name: str, earlier: bool = False) -> DataFrame | None:
+        """What the newest run wrote."""
+        rows = self._runs(name, earlier)
+        newest = None if rows is None else rows.where("is_mark").agg(F.max("run")).first()[0]
+        return None if newest is None else self._of_run(rows, newest)
 
     def read_previous(self, name: str) -> DataFrame | None:
-        """The newest version from before the store's day: what a run of that day starts from."""
-        return self.read_before(name, self.day)
-
-    def write(self, name: str, df: DataFrame, version: int | None = None) -> DataFrame:
-        """Write a new version and return it read back from storage."""
-        path = self._path(name, self._next(self._versions(name, finished=False), version))
-        df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.parquet(path)
-
-    def _next(self, existing: list[tuple], version: int | None = None) -> tuple[int, int]:
-        if version is None:
-            version = self.day if self.day is not None else existing[-1][0] + 1 if existing else 0
-        return version, sum(v[0] == version for v in existing)
-
-    # ---- tables by day: a write stores the days that it replaces, the others stay in their files
-    def write_days(self, name: str, df: DataFrame, first: dt.date, last: dt.date, sort_by: list[str],
-                   keep_from: dt.date = dt.date.min) -> None:
-        """Replace the days from ``first`` to ``last`` by ``df`` and leave out those before ``keep_from``.
-
-        Spark splits large days over several files; ``sort_by`` lets readers skip parts of them.
+        """What the newest run before the store's day wrote: what a run of that day starts from."""
+        return self.read(name, earlier=True)
+
+    def _of_run(self, rows: DataFrame, run: int) -> DataFrame:
+        return rows.where((F.col("run") == run) & ~F.col("is_mark")).drop(*_OWN_COLUMNS)
+
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        """Write the table anew and return it read back from storage, which cuts lineage."""
+        run = self._next(name)
+        mark = self.spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema], F.lit(True).alias("is_mark"))
+        rows = df.withColumn("is_mark", F.lit(False)).unionByName(mark).withColumn("run", F.lit(run))
+        overwrite_partitions(rows, self._path(name), "run")
+        return self._of_run(self.spark.read.parquet(self._path(name)), run)
+
+    # ---- tables by day: a run writes the days that it covers, the others stay as they are
+    def write_days(self, name: str, df: DataFrame, days: list[dt.date], sort_by: list[str],
+                   final_before: dt.date = dt.date.max, kept_from: dt.date = EARLIEST) -> None:
+        """Replace ``days`` by their rows in ``df``; readers no longer see days before ``kept_from``.
+
+        Days from ``final_before`` on are provisional: :meth:`missed_days` names them until a later run
+        stores them again. Spark splits large days over several files; ``sort_by`` lets readers skip parts.
         """
-        version, attempt = self._next(self._day_writes(name, finished=False))
-        folder = f"{_DAYS}={version:06d}-{attempt:04d}-{first:%Y%m%d}-{last:%Y%m%d}-{keep_from.toordinal():07d}"
-        rows = df.where(F.col("event_date").between(F.lit(max(first, keep_from)), F.lit(last)))
-        (rows.hint("rebalance", "event_date").sortWithinPartitions("event_date", *sort_by)
-         .write.mode("errorifexists").partitionBy("event_date").parquet(f"{self.root}/{name}/{folder}"))
-
-    def _day_writes(self, name: str, finished: bool = True) -> list[tuple]:
-        """Version, attempt, first and last day, first day kept and folder of every write by day, oldest first."""
-        base = self._Path(f"{self.root}/{name}")
-        out = []
-        for st in self._fs.listStatus(base) if self._fs.exists(base) else []:
-            folder = st.getPath()
-            if folder.getName().startswith(f"{_DAYS}=") and (not finished or self._fs.exists(self._Path(folder, "_SUCCESS"))):
-                version, attempt, first, last, kept = folder.getName().split("=")[1].split("-")
-                out.append((int(version), int(attempt), dt.datetime.strptime(first, "%Y%m%d").date(),
-                            dt.datetime.strptime(last, "%Y%m%d").date(), dt.date.fromordinal(int(kept)), folder))
-        return sorted(out, key=lambda w: w[:2])
-
-    def _read_days(self, name: str, version: int | None) -> DataFrame | None:
-        held: dict[dt.date, str] = {}
-        for number, _, first, last, kept, folder in self._day_writes(name):
-            if version is not None and number >= version:
-                break
-            held = {day: path for day, path in held.items() if day >= kept and not first <= day <= last}
-            for st in self._fs.listStatus(folder):
-                if st.getPath().getName().startswith("event_date="):
-                    held[dt.date.fromisoformat(st.getPath().getName().split("=")[1])] = st.getPath().toString()
-        if not held:
+        marks = self.spark.createDataFrame([(d, True, d < final_before, kept_from) for d in days],
+                                           "event_date date, is_mark boolean, is_final boolean, kept_from date")
+        rows = df.where(F.col("event_date").isin(days)).withColumn("is_mark", F.lit(False)).unionByName(marks, allowMissingColumns=True)
+        overwrite_partitions(rows.withColumn("run", F.lit(self._next(name))).hint("rebalance", "event_date")
+                             .sortWithinPartitions("event_date", *sort_by), self._path(name), "run", "event_date")
+
+    def read_days(self, name: str, earlier: bool = False) -> DataFrame | None:
+        """Each day as the newest run that covers it wrote it."""
+        rows = self._runs(name, earlier)
+        kept_from = None if rows is None else rows.where("is_mark").agg(F.max("kept_from")).first()[0]
+        if kept_from is None:
             return None
-        return self.spark.read.option("basePath", f"{self.root}/{name}").parquet(*held.values()).drop(_DAYS)
-
-    # ---- micro-batch writes: one version per batch id, so a replayed batch is a no-op
-    def has_version(self, name: str, version: int) -> bool:
-        return any(v == version for v, _ in self._versions(name))
-
-    def read_before(self, name: str, version: int | None) -> DataFrame | None:
-        """The newest finished version older than ``version`` (None: the newest of all)."""
-        found = [v for v in self._versions(name) if version is None or v[0] < version]
-        return self.spark.read.parquet(self._path(name, found[-1])) if found else self._read_days(name, version)
-
-    def read_after(self, name: str, version: int | None) -> DataFrame | None:
-        """The rows of every version after ``version`` (None: of all versions) together."""
-        newest = dict(v for v in self._versions(name) if version is None or v[0] > version)
-        return self.spark.read.parquet(*[self._path(name, v) for v in newest.items()]) if newest else None
-
-    def write_version(self, name: str, df: DataFrame, version: int) -> None:
-        """Write ``df`` as version ``version`` unless that version already finished."""
-        if not self.has_version(name, version):
-            self.write(name, df, version=version)
-
-    def latest_version(self, name: str) -> int | None:
-        found = self._versions(name)
-        return found[-1][0] if found else None
+        newest = rows.where("is_mark").groupBy("event_date").agg(F.max("run").alias("run"))
+        return (rows.where(~F.col("is_mark") & (F.col("event_date") >= F.lit(kept_from)))
+                .join(newest, ["event_date", "run"], "left_semi").drop(*_OWN_COLUMNS))
+
+    def missed_days(self, name: str, before: dt.date) -> list[dt.date]:
+        """The days from the first stored one to ``before`` that no earlier run has stored for good."""
+        rows = self._runs(name, earlier=True)
+        if rows is None:
+            return []
+        held = rows.where("is_mark").groupBy("event_date").agg(F.max("is_final").alias("final"), F.max("kept_from").alias("kept")).collect()
+        if not held:
+            return []
+        final = {r.event_date for r in held if r.final}
+        first = max(min(r.event_date for r in held), max(r.kept for r in held))
+        return [d for d in days_from(first, before - dt.timedelta(days=1)) if d not in final]

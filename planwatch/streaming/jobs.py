@@ -16,15 +16,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from planwatch.config import AuditConfig
 from planwatch.operators import counts as ct
-from planwatch.operators.incremental import replace_range
 from planwatch.operators.registry import lookup_records
 from planwatch.session import new_run_dir
 from planwatch.sources import settings as st
 from planwatch.sources.log import read_event_log
-from planwatch.sources.store import ResultStore
+from planwatch.sources.store import ResultStore, days_from
 from planwatch.sources.tables import AuditTables
 from planwatch.streaming import operators as so
 from planwatch.streaming import sink
@@ -33,6 +33,8 @@ from planwatch.streaming.scoring import SCORE_COLS, score_days
 # Takes the rows of a micro-batch and its id.
 Batches = Callable[[DataFrame, int], None]
 
+COUNTS = ", ".join(f"{c} bigint" for c in ct.COUNT_COLS)
+
 SCORE_SCHEMA = ("property_id bigint, event_date date, platform string, name string, type string, actual_count bigint, "
                 "expected_count double, net_change_percentage double, upper_bound double, lower_bound double")
 
@@ -78,29 +80,33 @@ def enriched_events(spark: SparkSession, tables_dir: str, folder: str | None = N
     return spark.read.schema(rows.schema).parquet(out)
 
 
-def _add_event_counts(t: AuditTables, store: ResultStore) -> tuple[sink.Increments, Batches]:
+def _count_events(spark: SparkSession, t: AuditTables, folder: str) -> sink.Increments:
+    """Add what has arrived to the event counts stored in ``folder``."""
     excluded = st.audit_excluded_events(t.settings)
-    table = sink.Increments(store, "event_counts", sink.summed(["property_id", "event_date", "event_name"]))
-    return table, lambda batch, i: table.add(ct.event_daily_counts(ct.filter_events(batch, excluded)), i)
-
+    keys = ["property_id", "event_date", "event_name"]
+    table = sink.Increments(spark, f"{folder}/event_counts", "property_id bigint, event_date date, event_name string, " + COUNTS, sink.summed(keys))
+    _run_available(_events(spark, t), folder, "event_counts",
+                   lambda batch, i: table.add(ct.event_daily_counts(ct.filter_events(batch, excluded)), i))
+    return table
 
-def _add_sessions(store: ResultStore) -> tuple[sink.Increments, Batches]:
-    # The session keys themselves are kept, so a session counts once however far apart its rows arrive.
-    table = sink.Increments(store, "sessions", DataFrame.distinct)
-    return table, lambda batch, i: table.add(ct.session_keys(batch).distinct(), i)
 
+def _count_sessions(spark: SparkSession, t: AuditTables, folder: str) -> sink.Increments:
+    """Add the sessions that are new among what has arrived to the counts stored in ``folder``.
 
-def _count_sessions(keys: DataFrame) -> DataFrame:
-    return keys.groupBy("property_id", "event_date", "platform").agg(F.count(F.lit(1)).alias("session_count"))
+    The state store holds the key of every session, without a time limit, so a session counts once
+    however far apart its rows arrive, and a batch costs what it brings.
+    """
+    keys = ["property_id", "event_date", "platform"]
+    table = sink.Increments(spark, f"{folder}/session_counts", "property_id bigint, event_date date, platform string, session_count bigint",
+                            sink.summed(keys))
+    _run_available(ct.session_keys(_events(spark, t)).dropDuplicates(), folder, "session_counts",
+                   lambda batch, i: table.add(batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("session_count")), i))
+    return table
 
 
 def stream_event_daily_counts(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Running daily event counts; rows that arrive late, by any time, correct their day."""
-    t = AuditTables(spark, tables_dir)
-    folder = folder or new_run_dir(spark, "stream-event-counts")
-    counts, add = _add_event_counts(t, ResultStore(spark, folder))
-    _run_available(_events(spark, t), folder, "event_counts", add)
-    return counts.read().select("property_id", "event_date", "event_name", *ct.COUNT_COLS)
+    return _count_events(spark, AuditTables(spark, tables_dir), folder or new_run_dir(spark, "stream-event-counts")).read()
 
 
 def stream_parameter_daily_counts(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
@@ -109,7 +115,8 @@ def stream_parameter_daily_counts(spark: SparkSession, tables_dir: str, folder:
     folder = folder or new_run_dir(spark, "stream-parameter-counts")
     excluded, ignored = st.audit_excluded_events(t.settings), st.parameter_exclusions(t.settings)
     keys = ["property_id", "event_date", "event_name", "parameter_name", "parameter_scope"]
-    counts = sink.Increments(ResultStore(spark, folder), "parameter_counts", sink.summed(keys))
+    fields = "property_id bigint, event_date date, event_name string, parameter_name string, parameter_scope string, " + COUNTS
+    counts = sink.Increments(spark, f"{folder}/parameter_counts", fields, sink.summed(keys))
 
     def add(batch: DataFrame, batch_id: int) -> None:
         rows = ct.filter_events(batch, excluded, platforms=None)
@@ -120,11 +127,7 @@ def stream_parameter_daily_counts(spark: SparkSession, tables_dir: str, folder:
 
 def stream_session_counts(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Running exact distinct-session counts per day and platform."""
-    t = AuditTables(spark, tables_dir)
-    folder = folder or new_run_dir(spark, "stream-sessions")
-    sessions, add = _add_sessions(ResultStore(spark, folder))
-    _run_available(_events(spark, t), folder, "sessions", add)
-    return _count_sessions(sessions.read())
+    return _count_sessions(spark, AuditTables(spark, tables_dir), folder or new_run_dir(spark, "stream-sessions")).read()
 
 
 def stream_new_names(spark: SparkSession, tables_dir: str, ledger: DataFrame | None = None,
@@ -132,7 +135,7 @@ def stream_new_names(spark: SparkSession, tables_dir: str, ledger: DataFrame | N
     """Each event name once per property and platform when it first arrives and the ledger lacks it."""
     t = AuditTables(spark, tables_dir)
     folder = folder or new_run_dir(spark, "stream-new-names")
-    names = sink.Increments(ResultStore(spark, folder), "new_names")
+    names = sink.Increments(spark, f"{folder}/new_names", "property_id bigint, event_name string, platform string, event_date date")
     if ledger is None:
         ledger = spark.createDataFrame([], "property_id bigint, event_name string, platform string")
     _run_available(so.stream_new_names(_events(spark, t), st.audit_excluded_events(t.settings), ledger), folder,
@@ -150,25 +153,43 @@ def stream_score_closed_days(spark: SparkSession, tables_dir: str, folder: str |
     """
     t = AuditTables(spark, tables_dir)
     folder = folder or new_run_dir(spark, "stream-scoring")
+    counts, sessions = _count_events(spark, t, folder), _count_sessions(spark, t, folder)
+
     store = ResultStore(spark, folder)
-    counts, add_counts = _add_event_counts(t, store)
-    keys, add_keys = _add_sessions(store)
+    done = store.read("scored_batches")
+    done = (-1, -1) if done is None else tuple(done.first())
+    news = [table.since(batch).agg(F.min("event_date"), F.max("batch")).first() for table, batch in zip((counts, sessions), done, strict=True)]
+    changed = min((day for day, _ in news if day is not None), default=None)
+    if changed is not None:
+        by_day = sessions.read()
+        first_day, last_day = by_day.agg(F.min("event_date"), F.max("event_date")).first()
+        if first_day is not None and changed <= last_day:
+            cfg = cfg or AuditConfig(as_of=last_day)
+            rows = score_days(counts.read().join(st.anomaly_excluded_events(t.settings), ["property_id", "event_name"], "left_anti"),
+                              by_day, first_day, (changed, last_day), cfg)
+            store.write_days("scored", rows, days_from(changed, last_day), ["property_id"])
+        batches = [old if new is None else new for old, (_, new) in zip(done, news, strict=True)]
+        store.write("scored_batches", spark.createDataFrame([batches], "counts int, sessions int"))
+    out = store.read_days("scored")
+    return spark.createDataFrame([], SCORE_SCHEMA) if out is None else out.select(*SCORE_COLS)
+
+
+def count_by_plan(events: DataFrame, lookup: ResultStore, folder: str) -> tuple[StreamingQuery, sink.Increments]:
+    """A running query that counts events per day by whether the plan documents them, and its table.
+
+    Every micro-batch reads the table ``lookup`` of the store anew, so a change of the plan takes effect
+    without a restart, for the rows that arrive after it. Events are found by exactly equal names; null
+    names are undocumented.
+    """
+    keys = ["property_id", "event_date", "event_name", "documented", "event_group"]
+    table = sink.Increments(events.sparkSession, f"{folder}/plan_counts", "property_id bigint, event_date date, event_name string, "
+                            "documented boolean, event_group string, event_count bigint", sink.summed(keys))
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        add_counts(batch, batch_id)
-        add_keys(batch, batch_id)
-    _run_available(_events(spark, t), folder, "scoring", add)
-
-    scored = store.latest_version("scored")
-    last = store.latest_version("sessions")
-    if scored != last:
-        sessions = _count_sessions(keys.read())
-        first_day, last_day = sessions.agg(F.min("event_date"), F.max("event_date")).first()
-        new_days = counts.since(scored).select("event_date").union(keys.since(scored).select("event_date"))
-        changed = new_days.agg(F.min("event_date")).first()[0]
-        if first_day is not None and changed is not None:
-            judged = counts.read().join(st.anomaly_excluded_events(t.settings), ["property_id", "event_name"], "left_anti")
-            rows = score_days(judged, sessions, first_day, (changed, last_day), cfg or AuditConfig(as_of=last_day))
-            store.write_version("scored", replace_range(store.read("scored"), rows, changed, last_day), last)
-    out = store.read("scored")
-    return spark.createDataFrame([], SCORE_SCHEMA) if out is None else out.select(*SCORE_COLS)
+        # The names of a batch are counted first, so the plan meets one row per name.
+        counted = batch.groupBy(*keys[:3]).agg(F.count(F.lit(1)).alias("event_count"))
+        groups = lookup.read("lookup").select("property_id", "event_name", "event_group", F.lit(True).alias("found"))
+        table.add(counted.join(groups, ["property_id", "event_name"], "left")
+                  .withColumn("documented", F.coalesce("found", F.lit(False))), batch_id)
+    query = events.writeStream.foreachBatch(add).option("checkpointLocation", os.path.join(folder, "checkpoints", "plan_counts")).start()
+    return query, table

@@ -26,14 +26,21 @@ SCORE_COLS = ("property_id", "event_date", "platform", "name", "type", "actual_c
 
 def score_days(counts: DataFrame, sessions: DataFrame, first_day: dt.date, days: tuple[dt.date, dt.date],
                cfg: AuditConfig) -> DataFrame:
-    """Anomaly rows for the closed days in ``days`` (inclusive), from stored counts and sessions."""
+    """Anomaly rows for the closed days in ``days`` (inclusive), from stored counts and sessions.
+
+    Of the counts before them, only the days that their baselines span are filled and judged.
+    """
     lo, hi = days
     keys = ["property_id", "event_name"]
     seen = counts.where(F.col("event_date") <= F.lit(hi)).groupBy(*keys).agg(
         F.min("event_date").alias("_first_seen"))
-    dense = densify(counts.where(F.col("event_date") <= F.lit(hi)), seen, keys, first_day, hi)
-    long = an.unpivot_platforms(dense, [*keys, "event_date"])
     have = sessions.select("property_id", "platform", "event_date").distinct()
+    newest = Window.partitionBy("property_id", "platform").orderBy(F.desc("event_date"))
+    spanned = (have.where(F.col("event_date") < F.lit(lo)).withColumn("_before", F.row_number().over(newest))
+               .where(F.col("_before") <= max(cfg.rolling_rows, cfg.min_days)).agg(F.min("event_date")).first()[0])
+    start = max(first_day, min(spanned or lo, lo))
+    dense = densify(counts.where(F.col("event_date").between(F.lit(start), F.lit(hi))), seen, keys, start, hi)
+    long = an.unpivot_platforms(dense, [*keys, "event_date"])
     long = long.join(have, ["property_id", "platform", "event_date"], "left_semi")
     running = Window.partitionBy(*keys, "platform").orderBy("event_date") \
         .rowsBetween(Window.unboundedPreceding, 0)

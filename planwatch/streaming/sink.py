@@ -1,21 +1,17 @@
-"""What micro-batches add to a stored table, kept so that a replayed batch changes nothing.
+"""What micro-batches add to a stored table, so that a replayed batch changes nothing.
 
-Every micro-batch stores its own rows as the version of its batch id and leaves earlier ones as they
-are, so the cost of a batch follows its size, not the table's. After every ``GROUP`` batches their rows
-are also stored together, which keeps the number of files that a reader opens small.
+The table is Parquet partitioned by batch. A batch overwrites its own partition only, so its cost follows
+its size, and readers unite the rows of all batches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planwatch.sources.store import ResultStore
-
-# Batches whose rows are stored together.
-GROUP = 32
+from planwatch.sources.store import overwrite_partitions, read_stored
 
 
 def summed(keys: list[str]) -> Callable[[DataFrame], DataFrame]:
@@ -26,30 +22,23 @@ def summed(keys: list[str]) -> Callable[[DataFrame], DataFrame]:
 
 
 class Increments:
-    """The table ``name`` of a store, made of the rows of all batches; ``merge`` unites rows of equal keys."""
+    """The table at ``path`` with the columns ``fields`` (DDL); ``merge`` unites rows of equal keys."""
 
-    def __init__(self, store: ResultStore, name: str, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows):
-        self.store = store
-        self.name = name
-        self.grouped = f"{name}-grouped"
+    def __init__(self, spark: SparkSession, path: str, fields: str, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows):
+        self.spark = spark
+        self.path = path
+        self.empty = spark.createDataFrame([], fields)
         self.merge = merge
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch's rows, unless that batch is stored already."""
-        self.store.write_version(self.name, rows, batch_id)
-        if (batch_id + 1) % GROUP == 0 and not self.store.has_version(self.grouped, batch_id):
-            last = self.store.latest_version(self.grouped)
-            self.store.write_version(self.grouped, self.merge(self.since(last)), batch_id)
-
-    def since(self, batch_id: int | None) -> DataFrame | None:
-        """The rows of the batches after ``batch_id`` (None: of all), as they were added."""
-        return self.store.read_after(self.name, batch_id)
-
-    def read(self) -> DataFrame | None:
-        """The whole table, or None before the first batch."""
-        grouped = self.store.read_after(self.grouped, None)
-        later = self.since(self.store.latest_version(self.grouped))
-        parts = [p for p in (grouped, later) if p is not None]
-        if not parts:
-            return None
-        return self.merge(parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1]))
+        """Store the rows of a batch, in place of those of an earlier attempt."""
+        overwrite_partitions(rows.select(*self.empty.columns).withColumn("batch", F.lit(batch_id)), self.path, "batch")
+
+    def since(self, batch_id: int) -> DataFrame:
+        """The rows of the batches after ``batch_id``, as they were added, with their ``batch``."""
+        rows = read_stored(self.spark, self.path)
+        return (self.empty.withColumn("batch", F.lit(0)) if rows is None else rows).where(F.col("batch") > batch_id)
+
+    def read(self) -> DataFrame:
+        """The whole table."""
+        return self.merge(self.since(-1).drop("batch"))

@@ -10,9 +10,13 @@ from planwatch.plans.refresh import daily_refresh
 from planwatch.sources.store import ResultStore
 
 
+BY_DAY = ("anomalies", "event_daily", "parameter_daily", "session_daily")
+
+
 def contents(spark, folder: str) -> dict:
     store = ResultStore(spark, folder)
-    return {name: sorted(map(repr, store.read(name).drop("loaded_at").collect())) for name in sorted(os.listdir(folder))}
+    read = lambda name: store.read_days(name) if name in BY_DAY else store.read(name)
+    return {name: sorted(map(repr, read(name).drop("loaded_at").collect())) for name in sorted(os.listdir(folder))}
 
 
 def test_a_repeated_day_leaves_every_stored_table_as_it_was(spark, sf0001, tmp_path):
@@ -27,33 +31,55 @@ def test_a_repeated_day_leaves_every_stored_table_as_it_was(spark, sf0001, tmp_p
     assert len(seen[0]) >= 10 and seen[0]["event_daily"] != seen[1]["event_daily"]
 
 
-def test_a_store_of_a_day_reads_no_later_day_and_skips_failed_writes(spark, tmp_path):
+def test_a_store_of_a_day_reads_no_later_day(spark, tmp_path):
     one, two = (ResultStore(spark, str(tmp_path), dt.date(2026, 12, d)) for d in (1, 2))
     one.write("t", spark.range(1))
     two.write("t", spark.range(2))
     one.write("t", spark.range(3))
     assert (one.read("t").count(), two.read("t").count(), two.read_previous("t").count()) == (3, 2, 3)
-    assert one.read_previous("t") is None
-    os.remove(next((tmp_path / "t").glob("*-0001/_SUCCESS")))         # as if the last write had failed
-    assert one.read("t").count() == 1
-    one.write("t", spark.range(4))
-    assert one.read("t").count() == 4
+    assert one.read_previous("t") is None and one.read("other") is None
+    two.write("t", spark.range(0))
+    assert two.read("t").count() == 0                       # an empty result takes the place of an older one
 
 
 def test_a_write_by_day_leaves_the_files_of_other_days(spark, tmp_path):
     day = lambda d: dt.date(2026, 12, d)
+    days = lambda *found: [day(d) for d in found]
     rows = lambda *found: spark.createDataFrame([(day(d), n) for d, n in found], "event_date date, n int")
-    held = lambda store: sorted((r.event_date.day, r.n) for r in store.read("t").collect())
+    held = lambda store: sorted((r.event_date.day, r.n) for r in store.read_days("t").collect())
     one, two = (ResultStore(spark, str(tmp_path), day(d)) for d in (3, 4))
-    one.write_days("t", rows((1, 1), (2, 1), (3, 1)), day(1), day(3), ["n"])
+    one.write_days("t", rows((1, 1), (2, 1), (3, 1)), days(1, 2, 3), ["n"])
     files = {f: f.stat().st_mtime_ns for f in tmp_path.rglob("*.parquet")}
-    two.write_days("t", rows((4, 2)), day(3), day(4), ["n"], keep_from=day(2))
+    two.write_days("t", rows((4, 2), (1, 9)), days(3, 4), ["n"], kept_from=day(2))
     assert held(two) == [(2, 1), (4, 2)] and held(one) == [(1, 1), (2, 1), (3, 1)]        # the third is empty now
+    two.write_days("t", rows((4, 3)), days(3, 4), ["n"])
+    assert held(two) == [(1, 1), (2, 1), (4, 3)]
     assert all(f.stat().st_mtime_ns == at for f, at in files.items())
-    next((tmp_path / "t").glob("days=*-20261204-*/_SUCCESS")).unlink()                    # as if that write had failed
-    assert held(two) == held(one)
-    two.write_days("t", rows((4, 3)), day(4), day(4), ["n"])
-    assert held(two) == [(1, 1), (2, 1), (3, 1), (4, 3)]
+
+
+def test_provisional_days_and_gaps_are_missed_until_stored_for_good(spark, tmp_path):
+    day = lambda d: dt.date(2026, 12, d)
+    empty = spark.createDataFrame([], "event_date date, n int")
+    ResultStore(spark, str(tmp_path), day(4)).write_days("t", empty, [day(2), day(3), day(4)], ["n"], final_before=day(4))
+    later = ResultStore(spark, str(tmp_path), day(8))
+    assert later.missed_days("t", day(7)) == [day(4), day(5), day(6)]
+    later.write_days("t", empty, [day(d) for d in (4, 5, 6, 7, 8)], ["n"], final_before=day(8))
+    assert later.missed_days("t", day(7)) == [day(4), day(5), day(6)]                     # a repeated run does the same
+    assert ResultStore(spark, str(tmp_path), day(9)).missed_days("t", day(9)) == [day(8)]
+
+
+def test_a_run_after_an_outage_counts_the_missed_days(spark, sf0001, tmp_path):
+    gap, daily = str(tmp_path / "gap"), str(tmp_path / "daily")
+    steps = ("events", "parameters", "sessions")
+    for d in (20, 23):
+        daily_refresh(spark, sf0001, gap, dt.date(2026, 12, d), steps)
+    for d in range(20, 24):
+        daily_refresh(spark, sf0001, daily, dt.date(2026, 12, d), steps)
+    for name, count in (("event_daily", "count_total"), ("session_daily", "session_count"), ("parameter_daily", "count_total")):
+        filled, whole = (sorted(map(repr, ResultStore(spark, folder).read_days(name).where(f"{count} > 0").select(
+            "property_id", "event_date", count).collect())) for folder in (gap, daily))
+        assert filled == whole, name
+        assert any("datetime.date(2026, 12, 20)" in row for row in filled)
 
 
 def test_synced_tables_go_on_from_the_stored_ones(spark, sf0001, tmp_path):

@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from planwatch.sources.log import read_event_log
 from planwatch.sources.store import ResultStore
 from planwatch.streaming import jobs, sink
 from tests.rows import event, kv, log_df
@@ -56,10 +57,28 @@ def test_late_rows_take_back_an_anomaly(spark, feed, tmp_path):
     assert scored() == [] and scored() == []
 
 
-def test_grouped_batches_hold_each_batch_once(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(sink, "GROUP", 2)
-    table = sink.Increments(ResultStore(spark, str(tmp_path)), "t", sink.summed(["k"]))
-    for batch in (0, 1, 1, 2, 3, 4, 4):
+def test_a_replayed_batch_takes_the_place_of_its_first_attempt(spark, tmp_path):
+    table = sink.Increments(spark, str(tmp_path / "t"), "k string, n bigint", sink.summed(["k"]))
+    assert table.read().count() == 0
+    for batch in (0, 1, 1, 2):
         table.add(spark.createDataFrame([("a", 10 ** batch)], "k string, n bigint"), batch)
-    assert [tuple(r) for r in table.read().collect()] == [("a", 11111)]
-    assert table.since(3).first().n == 10000
+    assert [tuple(r) for r in table.read().collect()] == [("a", 111)]
+    assert table.since(1).first().n == 100
+
+
+def test_a_changed_plan_holds_for_the_rows_after_it(spark, tmp_path):
+    store, arrivals = ResultStore(spark, str(tmp_path / "plan")), str(tmp_path / "log")
+    plan = lambda *names: store.write("lookup", spark.createDataFrame([(1, n, "shop") for n in names], "property_id bigint, event_name string, event_group string"))
+    arrive = lambda *rows: log_df(spark, list(rows)).write.mode("append").parquet(arrivals)
+    found = lambda: sorted(map(tuple, table.read().select("event_name", "documented", "event_group", "event_count").collect()), key=str)
+    plan("a")
+    arrive(event("20261201", "a"), event("20261201", "b"), event("20261201", None))
+    query, table = jobs.count_by_plan(read_event_log(spark, arrivals, streaming=True), store, str(tmp_path / "out"))
+    try:
+        query.processAllAvailable()
+        plan("a", "b")
+        arrive(event("20261201", "b"), event("20261201", "a"))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert found() == sorted([("a", True, "shop", 2), ("b", False, None, 1), ("b", True, "shop", 1), (None, False, None, 1)], key=str)
