@@ -20,6 +20,9 @@ from planwatch.functions.values import has_value, session_id, text_is_valued
 PLATFORM_COLS = {"WEB": "count_web", "ANDROID": "count_android", "IOS": "count_ios"}
 COUNT_COLS = ("count_total", "count_web", "count_android", "count_ios")
 
+# Parts into which a join with the log splits each property.
+SALTS = 64
+
 _OCC = "array<struct<parameter_name:string,parameter_scope:string,standard:boolean>>"
 _KV = ("array<struct<key:string,value:struct<string_value:string,int_value:bigint,"
        "float_value:double,double_value:double>>>")
@@ -151,16 +154,18 @@ def drop_parameters(log: DataFrame, exclusions: DataFrame) -> DataFrame:
     ``exclusions`` is ``(property_id, parameter_name, parameter_scope)``: ``EVENT``
     names leave ``event_params``, ``USER`` names ``user_properties`` and ``ITEM``
     names the ``item_params`` of every item. The exclusions become one short
-    list per property and scope (bounded by the settings text), joined on
-    ``property_id``; that side grows with the number of properties, not with
-    the log, so the planner broadcasts it once it has measured its size. The
-    audits themselves apply exclusions to aggregates; this is for consumers
-    that need the cleaned rows.
+    list per property and scope (bounded by the settings text). That side grows
+    with the number of properties, not with the log, so the planner broadcasts
+    it if its measured size is small. Otherwise the rows are shuffled: each
+    property in ``SALTS`` parts, so that one with most of the log does not end
+    up in one task. The audits themselves apply exclusions to aggregates; this
+    is for consumers that need the cleaned rows.
     """
     lists = exclusions.groupBy("property_id").agg(*[
         F.collect_set(F.when(F.col("parameter_scope") == s, F.col("parameter_name"))).alias(f"_x_{s}")
-        for s in SCOPES])
-    j = log.join(lists, "property_id", "left")
+        for s in SCOPES]).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salt = (F.monotonically_increasing_id() % SALTS).cast("int")
+    j = log.withColumn("_salt", salt).join(lists, ["property_id", "_salt"], "left")
 
     def kept(scope: str):
         names = F.coalesce(F.col(f"_x_{scope}"), F.array().cast("array<string>"))
@@ -298,6 +303,31 @@ def approx_session_daily_counts(log: DataFrame, rsd: float = 0.01) -> DataFrame:
             .agg(F.approx_count_distinct(key, rsd).cast("double").alias("session_count_estimate")))
 
 
+# Registers of a session sketch, as a power of two: a standard error of 0.8 % in at most 16 KB.
+SKETCH_BITS = 14
+
+
+def session_sketches(log: DataFrame) -> DataFrame:
+    """One mergeable summary of the sessions of each property, platform and day."""
+    key = F.concat_ws("\n", F.col("session_id").cast("string"), "user_pseudo_id")
+    return session_keys(log).groupBy("property_id", "event_date", "platform").agg(F.hll_sketch_agg(key, SKETCH_BITS).alias("sessions"))
+
+
+def sessions_over(sketches: DataFrame, periods: tuple[int, ...]) -> DataFrame:
+    """Estimated distinct sessions of the ``periods`` (in days) that end on each day of ``sketches``.
+
+    Each day's sketch goes to the days whose periods hold it, so a period costs its number of days per
+    property and platform, however many sessions they had.
+    """
+    keys = ["property_id", "platform", "event_date"]
+    spread = sketches.select("property_id", "platform", "sessions", F.posexplode(
+        F.transform(F.sequence(F.lit(0), F.lit(max(periods) - 1)), lambda n: F.date_add("event_date", n))).alias("age", "event_date"))
+    # Only a day that has sessions itself ends a period.
+    merged = spread.groupBy(*keys).agg(F.min("age").alias("newest"), *[
+        F.hll_union_agg(F.when(F.col("age") < n, F.col("sessions"))).alias(f"last_{n}") for n in periods]).where("newest = 0")
+    return merged.select(*keys, *[F.hll_sketch_estimate(f"last_{n}").cast("double").alias(f"sessions_{n}_days") for n in periods])
+
+
 def parameter_rollup(parameter_daily: DataFrame) -> DataFrame:
     """Parameter counts summed over events per day, name, scope and platform (long form)."""
     long = parameter_daily.select(

@@ -50,7 +50,7 @@ def event_status(daily: DataFrame, published: DataFrame) -> DataFrame:
                      .when(observed, F.coalesce(F.col(cc), F.lit(0)) > 0).alias(fc))
     return j.select(
         *keys,
-        F.when(pub, F.col("event_group")).alias("event_group"),
+        F.when(pub, unescape_newlines(F.col("event_group"))).alias("event_group"),
         F.when(pub, unescape_newlines(F.col("event_description")))
         .otherwise(F.lit(NOT_DOCUMENTED)).alias("event_description"),
         status_of(pub, F.coalesce(F.col("count_total"), F.lit(0))).alias("status"),
@@ -133,20 +133,17 @@ def parameter_status(observed_daily: DataFrame, expected: DataFrame, dictionary:
     keep = ((c["count_web"] > 0) | (c["count_android"] > 0) | (c["count_ios"] > 0)
             | ((c["count_total"] == 0) & documented & any_dict_platform
                & ((F.col("parameter_scope") != "ITEM") | F.coalesce(F.col("_direct"), F.lit(False)))))
-    rows = j.where(keep).select(
+    # Totals count rows that are not kept, too.
+    total = F.sum(c["count_total"]).over(Window.partitionBy(*pkeys))
+    rows = j.withColumn("status_aggregated", status_of(documented, total)).where(keep).select(
         *keys, "parameter_display_name",
         F.coalesce(F.col("_glob"), F.lit(False)).alias("is_global"),
-        status_of(documented, c["count_total"]).alias("status"),
-        documented.alias("_documented"),
+        status_of(documented, c["count_total"]).alias("status"), "status_aggregated",
         *[F.coalesce(F.col("_d_" + FLAG_COLS[p]), c[PLATFORM_COLS[p]] > 0).alias(FLAG_COLS[p])
           for p in ("WEB", "ANDROID", "IOS")],
         *[c[k].alias(k) for k in COUNT_COLS],
         *SEEN_COLS_ORDERED)
-    w = Window.partitionBy(*pkeys)
-    return rows.withColumn(
-        "status_aggregated", status_of(F.col("_documented"), F.sum("count_total").over(w))
-    ).select(*keys, "parameter_display_name", "is_global", "status", "status_aggregated",
-             "platform_web", "platform_android", "platform_ios", *COUNT_COLS, *SEEN_COLS_ORDERED)
+    return rows
 
 
 SEEN_COLS_ORDERED = ("first_seen_total", "first_seen_web", "first_seen_android", "first_seen_ios",

@@ -64,7 +64,7 @@ with bounds as (
   from daily group by all
 )
 select a.property_id, a.event_name,
-       case when p.name is not null then p.grp end as event_group,
+       case when p.name is not null then replace(replace(p.grp, '\r\n', chr(10)), '\n', chr(10)) end as event_group,
        case when p.name is not null then replace(replace(p.descr, '\r\n', chr(10)), '\n', chr(10))
             else 'Not Documented' end as event_description,
        case when p.name is null then 'Not Documented' when a.ct > 0 then 'Documented and Data'

@@ -31,7 +31,7 @@ from planwatch.session import new_run_dir
 from planwatch.sources import settings as st
 from planwatch.sources.log import days_between, parse_day, with_day
 from planwatch.sources.log import feed_coverage as _feed_coverage
-from planwatch.sources.plan import parse_plan_events, read_event_sheets
+from planwatch.sources.plan import ANNOTATION_SHEET, PARAMETER_SHEET, parse_plan_events, parse_plan_parameters, read_event_sheets, read_sheets
 from planwatch.sources.store import ResultStore, days_from
 from planwatch.sources.tables import AuditTables
 
@@ -76,6 +76,22 @@ def import_event_sheets(spark: SparkSession, sheets_dir: str, store_dir: str | N
     return store.write("plan_events", parse_plan_events(rows).drop("loaded_at"))
 
 
+def import_dictionary_sheets(spark: SparkSession, sheets_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Typed dictionary rows from exported text files; broken records are stored as ``broken_parameter_records``."""
+    store = ResultStore(spark, store_dir or new_run_dir(spark, "sheet-import"))
+    rows, broken = read_sheets(spark, sheets_dir, PARAMETER_SHEET)
+    store.write("broken_parameter_records", broken)
+    return store.write("plan_parameters", parse_plan_parameters(rows).drop("loaded_at"))
+
+
+def import_annotation_sheets(spark: SparkSession, sheets_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Timeline rows from exported text files; broken records are stored as ``broken_annotation_records``."""
+    store = ResultStore(spark, store_dir or new_run_dir(spark, "sheet-import"))
+    rows, broken = read_sheets(spark, sheets_dir, ANNOTATION_SHEET)
+    store.write("broken_annotation_records", broken)
+    return store.write("annotations", rows)
+
+
 def event_exclusions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Event names left out of the audits and of anomaly detection, per property."""
     return st.event_exclusions(AuditTables(spark, tables_dir).settings)
@@ -123,6 +139,30 @@ def approx_session_daily_counts(spark: SparkSession, tables_dir: str) -> DataFra
     return ct.approx_session_daily_counts(_run(spark, tables_dir).log)
 
 
+# Days that the rolling session estimates go back: the whole log of one season.
+SESSION_HISTORY_DAYS = 120
+
+
+def rolling_session_estimates(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Estimated distinct sessions of the last 7 and 28 days, for every day, property and platform.
+
+    The log is read once for one small summary per day, stored as ``session_sketches`` in ``store_dir`` (a new
+    folder if none is given). A later run adds the days that no run has stored for good; all periods are
+    estimated from the summaries.
+    """
+    t = AuditTables(spark, tables_dir)
+    as_of = audit_day(t)
+    store = ResultStore(spark, store_dir or new_run_dir(spark, "session-sketches"), as_of)
+    first_run = store.read_days("session_sketches", earlier=True) is None
+    r = AuditRun(t, AuditConfig(as_of=as_of, extended_days=SESSION_HISTORY_DAYS), first_run=first_run)
+    sketches, days = ct.session_sketches(r.log), days_from(r.start, as_of)
+    missed = store.missed_days("session_sketches", r.start)
+    if missed:
+        sketches, days = sketches.unionByName(ct.session_sketches(AuditRun(t, r.cfg, days=missed).log)), missed + days
+    store.write_days("session_sketches", sketches, days, ["property_id"], r.final_before)
+    return ct.sessions_over(store.read_days("session_sketches"), (7, 28))
+
+
 def event_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Period total and platform set of every observed event."""
     return _run(spark, tables_dir).event_inventory
@@ -526,6 +566,11 @@ def change_history_details(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ann.change_details(AuditTables(spark, tables_dir).read("change_history"))
 
 
+def changed_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every setting that an admin change altered, with old and new value."""
+    return ann.changed_settings(AuditTables(spark, tables_dir).read("change_history"))
+
+
 def container_version_annotations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest two versions per tag container as timeline rows."""
     return ann.container_version_annotations(AuditTables(spark, tables_dir).read("container_versions"))

@@ -92,6 +92,32 @@ def read_event_sheets(spark: SparkSession, folder: str) -> tuple[DataFrame, Data
     return rows, read.where("row.broken IS NOT NULL").select("file", F.col("value").alias("line"))
 
 
+# Columns of the dictionary and of the annotation sheet, with their types.
+PARAMETER_SHEET = {"row_id": "bigint", "property_id": "bigint", "selected": "boolean", "parameter_scope": "string",
+                   **dict.fromkeys((*PARAM_TEXT, *PARAM_FLAGS), "string")}
+ANNOTATION_SHEET = {"property_id": "bigint", "annotation_id": "string", "start_date": "date", "end_date": "date", "added_by": "string",
+                    "category": "string", "color": "string", "description": "string", "origin": "string"}
+
+
+def read_sheets(spark: SparkSession, folder: str, columns: dict[str, str]) -> tuple[DataFrame, DataFrame]:
+    """Rows of all comma-separated files in ``folder`` whose quoted cells may hold line breaks, and the broken records.
+
+    Every file starts with the column names, in an order of its own. Quotes within a cell are doubled; line
+    breaks and backslashes stand as they are; an empty cell is null. Records with another number of cells come back with their file's
+    name and the cells found. A file is read by one task, so large sheets should come in several files.
+    """
+    cells = [f"c{i}" for i in range(len(columns))]
+    records = (spark.read.schema(", ".join(f"{c} string" for c in cells) + ", broken string")
+               .csv(folder, multiLine=True, lineSep="\n", escape='"', columnNameOfCorruptRecord="broken", maxCharsPerColumn=-1,
+                    recursiveFileLookup=True).select(F.array(*cells).alias("cells"), "broken", F.col("_metadata.file_path").alias("file")))
+    good, broken = records.where("broken IS NULL"), records.where("broken IS NOT NULL")
+    is_header = F.coalesce(F.array_sort("cells") == F.array_sort(F.lit(sorted(columns))), F.lit(False))
+    headers = good.where(is_header).select("file", F.col("cells").alias("names")).distinct()
+    by_name = good.where(~is_header).join(headers, "file").select(F.map_from_arrays("names", "cells").alias("cell"))
+    return by_name.select(*[F.col("cell")[name].try_cast(kind).alias(name) for name, kind in columns.items()]), \
+        broken.select("file", F.col("broken").alias("record"), F.array_compact("cells").alias("cells"))
+
+
 def parse_plan_parameters(raw: DataFrame, loaded_at=None) -> DataFrame:
     """Typed dictionary rows with the scope normalised to ``EVENT``, ``USER`` or ``ITEM``."""
     return raw.select(

@@ -1,9 +1,13 @@
 """Parameter and session counting rules, checked against a brute-force count in Python."""
 
+import datetime as dt
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from planwatch.config import COMMERCE_EVENTS, ITEM_FIELDS
-from planwatch.operators.counts import parameter_daily_counts, parameter_inventory, session_daily_counts
+from planwatch.operators.counts import (drop_parameters, parameter_daily_counts, parameter_inventory, session_daily_counts,
+                                        session_sketches, sessions_over)
 from planwatch.sources.log import with_day
 from tests.rows import event, item, kv, log_df
 
@@ -139,3 +143,38 @@ def test_cleaned_event_log_keeps_every_row_and_no_excluded_key(spark, sf0001):
             assert not any((r.property_id, p.key, scope) in ex for p in arr or [])
         for it in r.items or []:
             assert not any((r.property_id, p.key, "ITEM") in ex for p in it.item_params or [])
+
+
+def test_session_estimates_of_overlapping_periods_come_from_daily_sketches(spark):
+    first, days = dt.date(2026, 12, 1), 12
+    # Device d visits on every (d % 5 + 1)th day, always in the session of its week.
+    rows = [(1, first + dt.timedelta(days=n), "WEB", f"d{d}", n // 7) for n in range(days) for d in range(3000) if n % (d % 5 + 1) == 0 and n != 8]
+    keys = spark.createDataFrame(rows, "property_id bigint, event_date date, platform string, device string, session bigint")
+    log = keys.select("property_id", "event_date", "platform", F.col("device").alias("user_pseudo_id"), F.expr(
+        "array(struct('ga_session_id' AS key, struct(string(null) AS string_value, session AS int_value, double(null) AS float_value, double(null) AS double_value) AS value))").alias("event_params"))
+    sketches = session_sketches(log.union(log))
+    found = {r.event_date: r for r in sessions_over(sketches, (3, 7)).collect()}
+    assert len(found) == days - 1                           # a day without sessions ends no period
+    for day, row in found.items():
+        for period, estimate in ((3, row.sessions_3_days), (7, row.sessions_7_days)):
+            exact = len({r[3:] for r in rows if 0 <= (day - r[1]).days < period})
+            assert abs(estimate - exact) <= 0.05 * exact
+
+
+def test_one_property_with_most_of_the_log_is_cleaned_by_many_tasks(spark):
+    rows = spark.range(20_000).select(F.lit(1).cast("long").alias("property_id"), F.timestamp_seconds("id").alias("event_timestamp"),
+                                      F.concat(F.lit("d"), F.col("id") % 7).alias("user_pseudo_id"))
+    log = rows.join(log_df(spark, [event("20261201", "a", params=[kv("secret", "x"), kv("open", "y")])]).drop(*rows.columns))
+    excluded = spark.createDataFrame([(1, "secret", "EVENT")], "property_id bigint, parameter_name string, parameter_scope string")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        cleaned = drop_parameters(log, excluded)
+        tasks = cleaned.groupBy(F.spark_partition_id()).count().collect()
+        assert max(r["count"] for r in tasks) < 5000 and sum(r["count"] for r in tasks) == 20_000
+        assert {tuple(p.key for p in r.event_params) for r in cleaned.select("event_params").distinct().collect()} == {("open",)}
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)

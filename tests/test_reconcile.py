@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from planwatch.operators.reconcile import event_status, platform_gaps
+from planwatch.operators.reconcile import event_status, parameter_status, platform_gaps
 
 D1, D2 = dt.date(2026, 12, 1), dt.date(2026, 12, 2)
 DAILY = "property_id bigint, event_date date, event_name string, count_total bigint, count_web bigint, " \
@@ -37,3 +37,25 @@ def test_data_without_a_plan_flag_is_undeclared(spark):
     plan = spark.createDataFrame([(1, "a", "G", "d", None, False, None)], PLAN)
     gaps = platform_gaps(event_status(daily, plan), plan).collect()
     assert [(r.platform, r.gap, r.event_count) for r in gaps] == [("IOS", "undeclared_data", 3)]
+
+
+def test_line_breaks_of_group_and_description_are_unescaped(spark):
+    daily = spark.createDataFrame([(1, D1, "a", 1, 1, 0, 0)], DAILY)
+    plan = spark.createDataFrame([(1, "a", "Shop\\nCart", "one\\r\\ntwo\\nthree", True, None, None)], PLAN)
+    row = event_status(daily, plan).first()
+    assert (row.event_group, row.event_description) == ("Shop\nCart", "one\ntwo\nthree")
+
+
+def test_the_status_over_all_events_counts_rows_that_are_not_kept(spark):
+    """The parameter's only values come without a platform, so the event that has them gets no row."""
+    keys = "property_id bigint, event_name string, parameter_name string, parameter_scope string"
+    counts = ", ".join(f"count_{c} bigint" for c in ("total", "web", "android", "ios"))
+    observed = spark.createDataFrame([(1, D1, "nowhere", "p", "EVENT", 5, 0, 0, 0), (1, D1, "silent", "q", "EVENT", 1, 1, 0, 0)],
+                                     keys.replace("event_name", "event_date date, event_name") + ", " + counts)
+    expected = spark.createDataFrame([(1, "silent", "p", "EVENT", False)], keys + ", is_global boolean")
+    dictionary = spark.createDataFrame([(1, "p", "EVENT", "P", True, None, None)],
+                                       "property_id bigint, parameter_name string, parameter_scope string, parameter_display_name string, "
+                                       "platform_web boolean, platform_android boolean, platform_ios boolean")
+    rows = parameter_status(observed, expected, dictionary, expected)
+    assert {(r.event_name, r.parameter_name, r.status, r.status_aggregated) for r in rows.collect()} == {
+        ("silent", "p", "Documented no Data", "Documented and Data"), ("silent", "q", "Not Documented", "Not Documented")}

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from planwatch.sources.plan import EVENT_SHEET, read_event_sheets
+from planwatch.sources.plan import EVENT_SHEET, read_event_sheets, read_sheets
 from planwatch.sources.log import resolve_feeds
 from planwatch.sources.settings import event_exclusions, parameter_exclusions
 from tests.rows import event, log_df
@@ -57,3 +57,19 @@ def test_event_sheets_keep_every_cell_whatever_the_column_order(spark, tmp_path)
     assert first.event_comment == "x\\n\ny" and first.event_group is None
     assert first.event_description == r"C:\\new\tx\n" + "\\"        # a stray backslash: the cell stays as written
     assert sorted(r.file[-5:] for r in broken.collect()) == ["0.csv", "1.csv"]
+
+
+def test_a_fresh_export_takes_the_place_of_both_others_for_its_properties(spark):
+    daily = log_df(spark, [event("20261228", "d", prop=1), event("20261228", "d", prop=2)])
+    intraday = log_df(spark, [event("20261230", "i", prop=1), event("20261230", "i", prop=2)])
+    fresh = log_df(spark, [event("20261229", "f", prop=2), event("20261101", "old", prop=3)])
+    got = resolve_feeds(daily, intraday, dt.date(2026, 12, 30), dt.date(2026, 12, 28), fresh)
+    assert sorted((r.property_id, r.event_name) for r in got.collect()) == [(1, "d"), (1, "i"), (2, "f")]
+
+
+def test_sheets_keep_line_breaks_within_cells(spark, tmp_path):
+    (tmp_path / "one.csv").write_bytes(b'id,text,note\n1,"a\r\nb ""c"" \\n",\n"2","x,y","z\n"\n"broken","record"\n')
+    (tmp_path / "two.csv").write_bytes(b'note,id,text\n"",3,"\n"\n')
+    rows, broken = read_sheets(spark, str(tmp_path), {"id": "bigint", "text": "string", "note": "string"})
+    assert sorted(map(tuple, rows.collect())) == [(1, 'a\r\nb "c" \\n', None), (2, "x,y", "z\n"), (3, "\n", None)]
+    assert [(r.file.endswith("one.csv"), r.cells) for r in broken.collect()] == [(True, ["broken", "record"])]
