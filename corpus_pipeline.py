@@ -17,23 +17,37 @@ from planwatch.llm.secrets import mask_secrets
 from planwatch.llm.toxicity import score_toxicity, train_toxicity
 
 
+def wrapped(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``, with all other columns in ``document``, where no new column can replace them."""
+    return docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("document"), "doc_id", "text")
+
+
+def unwrapped(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The documents in ``rows`` with the columns of ``docs``."""
+    return rows.select("document.*", "text").select(*(f"`{c}`" for c in docs.columns))
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
-    described = materialize(describe_texts(docs), "described")
+    described = materialize(describe_texts(wrapped(docs)), "described")
     model = train_quality(described, spark.read.parquet(f"{folder}/labels.parquet"))
-    return score_quality(described, model).where("predicted = 1").select(*docs.columns)
+    return unwrapped(score_quality(described, model).where("predicted = 1"), docs)
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the toxicity classifier finds toxic."""
     model = train_toxicity(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return score_toxicity(docs, model).where("predicted = 0").select(*docs.columns)
+    return unwrapped(score_toxicity(wrapped(docs), model).where("predicted = 0"), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of similar texts, the one with the smallest id."""
-    copies = near_duplicate_groups(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of similar texts, whatever ids the rows have.
+
+    Rows are numbered for that, since ids may be missing or repeat; the numbers are written so that they hold.
+    """
+    rows = materialize(wrapped(docs).withColumn("doc_id", F.monotonically_increasing_id()), "numbered")
+    copies = near_duplicate_groups(rows).where(~F.col("kept")).select("doc_id")
+    return unwrapped(rows.join(copies, "doc_id", "left_anti"), docs)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

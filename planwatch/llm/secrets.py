@@ -183,6 +183,7 @@ def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
         return compute
 
     columns = [c for c in docs.columns if c != "text" and not (counted and c == "n_chars")]
-    masked = annotate(docs.withColumn("had_text", F.col("text").isNotNull()), setup,
-                      "text string" + ", n_chars bigint" * counted, [*columns, "had_text"])
-    return masked.withColumn("text", F.when(F.col("had_text"), F.col("text"))).select(*docs.columns)
+    had_text = max(docs.columns, key=len) + "_"             # longer than any column's name, so none has it
+    masked = annotate(docs.withColumn(had_text, F.col("text").isNotNull()), setup,
+                      "text string" + ", n_chars bigint" * counted, [*columns, had_text])
+    return masked.withColumn("text", F.when(F.col(had_text), F.col("text"))).select(*(f"`{c}`" for c in docs.columns))
