@@ -58,12 +58,13 @@ def apply_retention(df: DataFrame, as_of: dt.date, days: int, date_col: str = "e
 def carry_seen_dates(current: DataFrame, previous: DataFrame | None, keys: list[str]) -> DataFrame:
     """Keep seen dates across runs: first seen is the earlier, last seen the later (NULLs ignored).
 
-    Only current keys are kept (rows absent from this run leave the snapshot).
+    Only current keys are kept (rows absent from this run leave the snapshot). Where the stored table
+    repeats a key, all its dates count.
     """
     if previous is None:
         return current
     cols = [c for c in current.columns if c.startswith("first_seen_") or c.startswith("last_seen_")]
-    prev = previous.select(*keys, *[F.col(c).alias("_p_" + c) for c in cols])
+    prev = previous.groupBy(*keys).agg(*[(F.min if c.startswith("first_seen_") else F.max)(c).alias("_p_" + c) for c in cols])
     j = current.join(prev, keys, "left")
     for c in cols:
         fn = F.least if c.startswith("first_seen_") else F.greatest

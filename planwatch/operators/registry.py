@@ -16,6 +16,11 @@ from planwatch.functions.text import split_comma_list
 # Naming rules of custom definitions and event names.
 NAME_PATTERN = r"^[A-Za-z][A-Za-z0-9_]*$"
 DISPLAY_NAME_PATTERN = r"^[A-Za-z][A-Za-z0-9_ ]*$"
+# Words with white space between them, as teams of different languages may set it for display names.
+DISPLAY_NAME_LANGUAGES = {
+    "english": r"\A[A-Za-z0-9_](?:[A-Za-z0-9_ \t\r\n]*[A-Za-z0-9_])?\z",
+    "any_language": r"\A[A-Za-z0-9_\p{L}\p{M}](?:[A-Za-z0-9_\p{L}\p{M} \t\r\n]*[A-Za-z0-9_\p{L}\p{M}])?\z",
+}
 SNAKE_CASE_PATTERN = r"^[a-z0-9_]+$"
 NAME_MAX, USER_NAME_MAX, DISPLAY_NAME_MAX, DESCRIPTION_MAX, EVENT_NAME_MAX = 40, 24, 82, 150, 40
 
@@ -25,8 +30,8 @@ def _rules(pairs: list[tuple[Column, str]]) -> Column:
                                                for c, r in pairs])))
 
 
-def parameter_violations(plan_parameters: DataFrame) -> DataFrame:
-    """One row per dictionary row and broken registration rule."""
+def parameter_violations(plan_parameters: DataFrame, display_pattern: str = DISPLAY_NAME_PATTERN) -> DataFrame:
+    """One row per dictionary row and broken registration rule; teams may set the pattern of display names."""
     name, disp, desc = F.col("parameter_name"), F.col("parameter_display_name"), F.col("parameter_description")
     limit = F.when(F.col("parameter_scope") == "USER", USER_NAME_MAX).otherwise(NAME_MAX)
     rules = [
@@ -34,13 +39,20 @@ def parameter_violations(plan_parameters: DataFrame) -> DataFrame:
         (name.isNotNull() & ~name.rlike(NAME_PATTERN), "name_pattern"),
         (F.length(name) > limit, "name_length"),
         (disp.isNull(), "display_name_missing"),
-        (disp.isNotNull() & ~disp.rlike(DISPLAY_NAME_PATTERN), "display_name_pattern"),
+        (disp.isNotNull() & ~disp.rlike(display_pattern), "display_name_pattern"),
         (F.length(disp) > DISPLAY_NAME_MAX, "display_name_length"),
         (F.length(desc) > DESCRIPTION_MAX, "description_length"),
     ]
     return plan_parameters.select("row_id", "property_id", "parameter_name", _rules(rules).alias("rule"))
 
 
+def display_name_mismatches(plan_parameters: DataFrame, patterns: dict[str, str]) -> DataFrame:
+    """One row per dictionary row and named pattern that its display name doesn't match as a whole."""
+    name = F.col("parameter_display_name")
+    broken = F.array_compact(F.array(*[F.when(~name.rlike(pattern), F.lit(label)) for label, pattern in patterns.items()]))
+    return plan_parameters.select("row_id", "property_id", F.explode(broken).alias("pattern"), "parameter_display_name")
+
+
 def event_name_violations(plan_events: DataFrame, snake_case: bool = True) -> DataFrame:
     """One row per plan row and broken rule: length, duplicate name, snake_case."""
     name = F.col("event_name")

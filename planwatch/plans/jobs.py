@@ -32,6 +32,7 @@ from planwatch.sources import settings as st
 from planwatch.sources.log import days_between, parse_day, with_day
 from planwatch.sources.log import feed_coverage as _feed_coverage
 from planwatch.sources.plan import ANNOTATION_SHEET, PARAMETER_SHEET, parse_plan_events, parse_plan_parameters, read_event_sheets, read_sheets
+from planwatch.sources.schema import RESULT_LAYOUTS, conform_schema
 from planwatch.sources.store import ResultStore, days_from
 from planwatch.sources.tables import AuditTables
 
@@ -483,6 +484,24 @@ def daily_replay_parameter_status(spark: SparkSession, tables_dir: str) -> DataF
         "last_seen_web", "last_seen_android", "last_seen_ios")
 
 
+def audit_after_upgrade(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Both audits continued on the stored results of an older release, so that its seen dates survive.
+
+    The old tables are brought to the current layout and stored in ``store_dir`` (a new folder if none is given)
+    as the results of the day before; the new snapshots take their place. Events come with null parameters.
+    """
+    t = AuditTables(spark, tables_dir)
+    as_of, folder = audit_day(t), store_dir or new_run_dir(spark, "upgraded-audit")
+    earlier, store = ResultStore(spark, folder, as_of - dt.timedelta(days=1)), ResultStore(spark, folder, as_of)
+    previous = {name: earlier.write(name, conform_schema(t.read(f"old_{name}"), RESULT_LAYOUTS[name]))
+                for name in ("event_status", "parameter_status")}
+    r = AuditRun(t, AuditConfig(as_of=as_of), previous=previous, store=store)
+    columns = ["property_id", "event_name", "parameter_name", "parameter_scope", "status", "count_total", *rc.SEEN_COLS_ORDERED]
+    nothing = F.lit(None).cast("string")
+    return r.event_status.withColumns({"parameter_name": nothing, "parameter_scope": nothing}).select(*columns).unionByName(
+        r.parameter_status.select(*columns))
+
+
 def dismissed_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored anomalies minus those users dismissed as false alarms."""
     anomalies = anomaly_detection_refresh(spark, tables_dir)
@@ -497,6 +516,11 @@ def parameter_definition_violations(spark: SparkSession, tables_dir: str) -> Dat
     return rg.parameter_violations(AuditTables(spark, tables_dir).plan_parameters)
 
 
+def display_name_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Display names that break the English pattern, or the one that allows the letters of any language."""
+    return rg.display_name_mismatches(AuditTables(spark, tables_dir).plan_parameters, rg.DISPLAY_NAME_LANGUAGES)
+
+
 def event_name_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plan rows whose names break length, uniqueness or snake_case rules."""
     return rg.event_name_violations(AuditTables(spark, tables_dir).plan_events)
