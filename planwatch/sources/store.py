@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 # Before any day of a table: nothing is left out.
@@ -49,6 +49,7 @@ class ResultStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.run = None if day is None else int(f"{day:%Y%m%d}")
+        self._earlier_days: dict[str, list[Row]] = {}           # a run changes nothing that earlier ones wrote
 
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -86,7 +87,7 @@ class ResultStore:
         mark = self.spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema], F.lit(True).alias("is_mark"))
         rows = df.withColumn("is_mark", F.lit(False)).unionByName(mark).withColumn("run", F.lit(run))
         overwrite_partitions(rows, self._path(name), "run")
-        return self._of_run(self.spark.read.parquet(self._path(name)), run)
+        return self._of_run(self.spark.read.schema(rows.schema).parquet(self._path(name)), run)
 
     # ---- tables by day: a run writes the days that it covers, the others stay as they are
     def write_days(self, name: str, df: DataFrame, days: list[dt.date], sort_by: list[str],
@@ -102,24 +103,32 @@ class ResultStore:
         overwrite_partitions(rows.withColumn("run", F.lit(self._next(name))).hint("rebalance", "event_date")
                              .sortWithinPartitions("event_date", *sort_by), self._path(name), "run", "event_date")
 
+    def _days(self, name: str, earlier: bool) -> list[Row]:
+        """The newest run of every stored day, whether any stored it for good, and the first day still kept."""
+        if earlier and name in self._earlier_days:
+            return self._earlier_days[name]
+        rows = self._runs(name, earlier)
+        days = [] if rows is None else rows.where("is_mark").groupBy("event_date").agg(
+            F.max("run").alias("run"), F.max("is_final").alias("is_final"), F.max("kept_from").alias("kept_from")).collect()
+        if earlier:
+            self._earlier_days[name] = days
+        return days
+
     def read_days(self, name: str, earlier: bool = False) -> DataFrame | None:
         """Each day as the newest run that covers it wrote it."""
-        rows = self._runs(name, earlier)
-        kept_from = None if rows is None else rows.where("is_mark").agg(F.max("kept_from")).first()[0]
-        if kept_from is None:
+        days = self._days(name, earlier)
+        if not days:
             return None
-        newest = rows.where("is_mark").groupBy("event_date").agg(F.max("run").alias("run"))
-        return (rows.where(~F.col("is_mark") & (F.col("event_date") >= F.lit(kept_from)))
-                .join(newest, ["event_date", "run"], "left_semi").drop(*_OWN_COLUMNS))
+        kept_from = max(d.kept_from for d in days)
+        newest = self.spark.createDataFrame([(d.event_date, d.run) for d in days if d.event_date >= kept_from], "event_date date, run int")
+        return (self._runs(name, earlier).where(~F.col("is_mark")).join(F.broadcast(newest), ["event_date", "run"], "left_semi")
+                .drop(*_OWN_COLUMNS))
 
     def missed_days(self, name: str, before: dt.date) -> list[dt.date]:
         """The days from the first stored one to ``before`` that no earlier run has stored for good."""
-        rows = self._runs(name, earlier=True)
-        if rows is None:
-            return []
-        held = rows.where("is_mark").groupBy("event_date").agg(F.max("is_final").alias("final"), F.max("kept_from").alias("kept")).collect()
-        if not held:
+        days = self._days(name, earlier=True)
+        if not days:
             return []
-        final = {r.event_date for r in held if r.final}
-        first = max(min(r.event_date for r in held), max(r.kept for r in held))
+        final = {d.event_date for d in days if d.is_final}
+        first = max(min(d.event_date for d in days), max(d.kept_from for d in days))
         return [d for d in days_from(first, before - dt.timedelta(days=1)) if d not in final]
