@@ -36,3 +36,8 @@ def event(day: str, name, platform="WEB", params=None, user=None, items=None, de
 
 def log_df(spark, rows):
     return spark.createDataFrame(rows, LOG_SCHEMA)
+
+
+def found(df, *columns):
+    """The rows of ``df`` in a fixed order, as plain tuples of the given columns."""
+    return sorted((tuple(r) for r in df.select(*columns).collect()), key=lambda row: [(v is not None, v) for v in row])
