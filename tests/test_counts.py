@@ -6,10 +6,10 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from planwatch.config import COMMERCE_EVENTS, ITEM_FIELDS
-from planwatch.operators.counts import (drop_parameters, parameter_daily_counts, parameter_inventory, session_daily_counts,
-                                        session_sketches, sessions_over)
+from planwatch.operators.counts import (drop_parameters, event_inventory, filter_events, parameter_daily_counts, parameter_inventory,
+                                        parameter_rollup, session_daily_counts, session_sketches, sessions_over)
 from planwatch.sources.log import with_day
-from tests.rows import event, item, kv, log_df
+from tests.rows import event, found, item, kv, log_df
 
 
 def valued_text(v):
@@ -178,3 +178,22 @@ def test_one_property_with_most_of_the_log_is_cleaned_by_many_tasks(spark):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+def test_events_without_a_name_or_platform_are_left_out(spark):
+    log = log_df(spark, [event("20261201", "a"), event("20261201", "a", "IOS"), event("20261201", "a", "TV"), event("20261201", "a", None), event("20261201", "a", ""),
+                         event("20261201", None), event("20261201", "out"), event("20261201", "out", prop=2)])
+    excluded = spark.createDataFrame([(1, "out"), (1, "out")], "property_id bigint, event_name string")
+    assert found(filter_events(log, excluded), "property_id", "event_name", "platform") == [(1, "a", "IOS"), (1, "a", "WEB"), (2, "out", "WEB")]
+    assert filter_events(log, None, platforms=None).count() == 7
+    assert found(event_inventory(log), "property_id", "event_name", "event_count", "platforms") == [
+        (1, None, 1, ["WEB"]), (1, "a", 5, ["IOS", "TV", "WEB"]), (1, "out", 1, ["WEB"]), (2, "out", 1, ["WEB"])]
+
+
+def test_parameters_are_summed_over_events(spark):
+    day = dt.date(2026, 12, 1)
+    daily = spark.createDataFrame([(1, day, e, "p", s, 9, w, 0, i) for e, s, w, i in (("a", "EVENT", 2, 1), ("b", "EVENT", 3, 0), ("b", "USER", 0, 4))],
+                                  "property_id bigint, event_date date, event_name string, parameter_name string, parameter_scope string, "
+                                  "count_total bigint, count_web bigint, count_android bigint, count_ios bigint")
+    assert found(parameter_rollup(daily), "event_date", "parameter_name", "parameter_scope", "platform", "parameter_count") == [
+        (day, "p", "EVENT", "IOS", 1), (day, "p", "EVENT", "WEB", 5), (day, "p", "USER", "IOS", 4)]

@@ -2,7 +2,8 @@
 
 import datetime as dt
 
-from planwatch.operators.reconcile import event_status, parameter_status, platform_gaps
+from planwatch.operators.reconcile import event_status, expected_vs_observed, parameter_status, platform_gaps
+from tests.rows import found
 
 D1, D2 = dt.date(2026, 12, 1), dt.date(2026, 12, 2)
 DAILY = "property_id bigint, event_date date, event_name string, count_total bigint, count_web bigint, " \
@@ -59,3 +60,28 @@ def test_the_status_over_all_events_counts_rows_that_are_not_kept(spark):
     rows = parameter_status(observed, expected, dictionary, expected)
     assert {(r.event_name, r.parameter_name, r.status, r.status_aggregated) for r in rows.collect()} == {
         ("silent", "p", "Documented no Data", "Documented and Data"), ("silent", "q", "Not Documented", "Not Documented")}
+
+
+KEYS = "property_id bigint, event_name string, parameter_name string, parameter_scope string"
+COUNTS = "count_total bigint, count_web bigint, count_android bigint, count_ios bigint"
+
+
+def test_expected_parameters_without_data_get_one_row(spark):
+    expected = spark.createDataFrame([(1, "a", "seen", "EVENT", True), (1, "a", "silent", "EVENT", False)], KEYS + ", is_global boolean")
+    observed = spark.createDataFrame([(1, D1, "a", "seen", "EVENT", 2, 2, 0, 0), (1, D2, "a", "seen", "EVENT", 1, 1, 0, 0), (1, D1, "a", "seen", "USER", 3, 3, 0, 0)],
+                                     f"{KEYS.replace('event_name', 'event_date date, event_name')}, {COUNTS}")
+    assert found(expected_vs_observed(expected, observed, D2), "parameter_name", "parameter_scope", "event_date", "expected", "is_global", "count_total") == [
+        ("seen", "EVENT", D1, True, True, 2), ("seen", "EVENT", D2, True, True, 1), ("seen", "USER", D1, False, False, 3), ("silent", "EVENT", D2, True, False, 0)]
+
+
+def test_silent_parameters_are_kept_if_a_platform_is_documented_and_item_ones_if_listed(spark):
+    silent = [("p", "EVENT"), ("no_flag", "EVENT"), ("unknown", "EVENT"), ("own", "ITEM"), ("global", "ITEM")]
+    expected = spark.createDataFrame([(1, "a", n, s, n == "global") for n, s in silent], KEYS + ", is_global boolean")
+    observed = spark.createDataFrame([(1, D1, "a", "global", "USER", 2, 0, 2, 0)], f"{KEYS.replace('event_name', 'event_date date, event_name')}, {COUNTS}")
+    dictionary = spark.createDataFrame([(1, n, s, n, None if n == "no_flag" else True, None, None) for n, s in [*silent, ("global", "USER")] if n != "unknown"],
+                                       "property_id bigint, parameter_name string, parameter_scope string, parameter_display_name string, "
+                                       "platform_web boolean, platform_android boolean, platform_ios boolean")
+    rows = parameter_status(observed, expected, dictionary, expected.where("NOT is_global"))
+    assert found(rows, "parameter_name", "parameter_scope", "status", "is_global", "platform_web", "platform_android", "platform_ios") == [
+        ("global", "USER", "Documented and Data", False, True, True, False), ("own", "ITEM", "Documented no Data", False, True, False, False),
+        ("p", "EVENT", "Documented no Data", False, True, False, False)]

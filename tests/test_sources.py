@@ -2,10 +2,11 @@
 
 import datetime as dt
 
+from planwatch.config import AuditConfig
 from planwatch.sources.plan import EVENT_SHEET, read_event_sheets, read_sheets
-from planwatch.sources.log import resolve_feeds
+from planwatch.sources.log import feed_coverage, resolve_feeds
 from planwatch.sources.settings import event_exclusions, parameter_exclusions
-from tests.rows import event, log_df
+from tests.rows import event, found, log_df
 
 
 def settings(spark, rows):
@@ -73,3 +74,16 @@ def test_sheets_keep_line_breaks_within_cells(spark, tmp_path):
     rows, broken = read_sheets(spark, str(tmp_path), {"id": "bigint", "text": "string", "note": "string"})
     assert sorted(map(tuple, rows.collect())) == [(1, 'a\r\nb "c" \\n', None), (2, "x,y", "z\n"), (3, "\n", None)]
     assert [(r.file.endswith("one.csv"), r.cells) for r in broken.collect()] == [(True, ["broken", "record"])]
+
+
+def test_coverage_counts_a_day_once_for_each_feed(spark):
+    day = lambda d, prop=1: event(d, "a", prop=prop)
+    feeds = {"daily": log_df(spark, [day("20261201"), day("20261201"), day("20261202"), day("20261201", 2)]), "intraday": log_df(spark, [day("20261202")])}
+    first, second = dt.date(2026, 12, 1), dt.date(2026, 12, 2)
+    assert found(feed_coverage(feeds), "feed", "property_id", "event_date", "row_count") == [
+        ("daily", 1, first, 2), ("daily", 1, second, 1), ("daily", 2, first, 1), ("intraday", 1, second, 1)]
+
+
+def test_a_first_run_looks_back_further():
+    cfg = AuditConfig(as_of=dt.date(2026, 12, 30))
+    assert (cfg.window_start(True), cfg.window_start(False)) == (dt.date(2026, 12, 2), dt.date(2026, 12, 29))

@@ -9,7 +9,8 @@ import pytest
 from planwatch.sources.log import read_event_log
 from planwatch.sources.store import ResultStore
 from planwatch.streaming import jobs, sink
-from tests.rows import event, kv, log_df
+from planwatch.streaming.operators import enforce_plan
+from tests.rows import event, found, kv, log_df
 
 
 @pytest.fixture
@@ -82,3 +83,12 @@ def test_a_changed_plan_holds_for_the_rows_after_it(spark, tmp_path):
     finally:
         query.stop()
     assert found() == sorted([("a", True, "shop", 2), ("b", False, None, 1), ("b", True, "shop", 1), (None, False, None, 1)], key=str)
+
+
+def test_undocumented_events_are_flagged_blocked_or_routed(spark):
+    rows = log_df(spark, [event("20261201", "a"), event("20261201", "a"), event("20261201", "A"), event("20261201", None), event("20261201", "a", prop=2)])
+    lookup = spark.createDataFrame([(1, "a"), (1, None)], "property_id bigint, event_name string")
+    keys = ("property_id", "event_name")
+    assert found(enforce_plan(rows, lookup), *keys, "route") == [
+        (1, None, "undocumented"), (1, "A", "undocumented"), (1, "a", "documented"), (1, "a", "documented"), (2, "a", "undocumented")]
+    assert found(enforce_plan(rows, lookup, "flag").where("documented"), *keys) == found(enforce_plan(rows, lookup, "block"), *keys) == [(1, "a"), (1, "a")]
