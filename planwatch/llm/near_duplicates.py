@@ -9,8 +9,9 @@ Pairs within a band would grow with the square of a group of copies. So, first,
 compared with the smallest id of each of its bands. The registers estimate the similarity,
 corrected for registers that are equal by chance; what may reach the threshold is confirmed on the
 full sets. These links settle nearly all groups. What remains are bands whose members still lie in
-different components: there every pair across components is compared, in blocks of members, and
-only links that join components leave a block.
+different components. Texts there of which too little occurs in other components, such as those that
+share no more than a template, have no partner left. Among the others every pair across components is
+compared, in blocks of members, and only links that join components leave a block.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ SIMILAR = 75
 MARGIN = 4.5
 # Rows are sent once per pair of blocks, so larger blocks send less; a task holds two of them.
 BLOCK_MEMBERS = 1024
+# Texts whose shingles become rows at once.
+OPENED_TEXTS = 256
 
 _FACTORS = mix64(np.arange(1, REGISTERS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -195,16 +198,47 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         F.coalesce(F.col("doc_id") == component, component.isNull()).alias("kept"))
 
 
+def _across_components(members: DataFrame) -> DataFrame:
+    """Members of the bands that hold more than one component, with the number of ``members`` left in each band."""
+    bands = members.groupBy("band", "value").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"))
+    return members.drop("members").join(bands.where("low < high").drop("low", "high"), ["band", "value"])
+
+
+def _covered_elsewhere(texts: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ids of ``texts`` that may be similar to a text of another component.
+
+    A similar text holds at least ``SIMILAR`` hundredths of a text's shingles, so texts with fewer in all other
+    components together have no partner there. This leaves out texts that merely share a template, in time that
+    grows with their length and not with the pairs among them.
+    """
+    def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, OPENED_TEXTS):
+                ids, components, shingles = (c.to_pylist() for c in batch.slice(at, OPENED_TEXTS).columns)
+                sizes = [len(s) // 8 for s in shingles]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(np.array(ids), sizes)), pa.array(np.repeat(np.array(components), sizes)),
+                     pa.array(np.frombuffer(b"".join(shingles), dtype=np.int64))], names=["doc_id", "component", "shingle"])
+
+    held = sets.join(texts, "doc_id").select("doc_id", "component", "shingles")
+    rows = held.mapInArrow(opened, "doc_id bigint, component bigint, shingle bigint")
+    shared = rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    covered = rows.join(shared, "shingle", "left_semi").groupBy("doc_id").agg(F.count("*").alias("covered"))
+    return covered.join(held.select("doc_id", (F.length("shingles") / 8).alias("size")), "doc_id").where(
+        100 * F.col("covered") >= SIMILAR * F.col("size")).select("doc_id").distinct()
+
+
 def _links_across(crowded: DataFrame, groups: DataFrame, sketch: DataFrame, sets: DataFrame) -> DataFrame:
     """Links between members of a band that lie in different components, all pairs considered."""
     placed = crowded.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "band", "value", "doc_id", "head", "members", F.coalesce("component", "doc_id").alias("component"))
     # With two members, the only pair has been compared; with one component, nothing is left to join.
-    open_bands = (placed.where("members > 2").groupBy("band", "value")
-                  .agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band", "value"))
+    unsettled = materialize(_across_components(placed.where("members > 2")).select("band", "value", "doc_id", "component"), "unsettled")
+    near = _covered_elsewhere(unsettled.select("doc_id", "component").distinct(), sets)
     blocks = F.ceil(F.col("members") / BLOCK_MEMBERS).cast("int")
     own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
-    spread = (placed.join(open_bands, ["band", "value"]).withColumn("own", own)
+    spread = (_across_components(unsettled.join(near, "doc_id", "left_semi")).withColumn("own", own)
               .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
               .select("band", "value", "doc_id", "component", F.least("own", "other").alias("low_block"),
                       F.greatest("own", "other").alias("high_block"), F.col("own").alias("side")))

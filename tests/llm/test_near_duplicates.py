@@ -47,6 +47,23 @@ def test_groups_equal_comparing_all_pairs(documents, monkeypatch):
         (i, len(s), a, i == a) for i, (s, a) in enumerate(zip(sets, above, strict=True))]
 
 
+def test_texts_that_only_share_a_template_are_not_compared(documents, monkeypatch):
+    draw = random.Random(4)
+    template = [f"word{draw.randrange(1000)}" for _ in range(80)]
+    filled = lambda: template + [f"own{draw.randrange(10**9)}" for _ in range(40)]
+    compared = []
+    choose = near_duplicates._covered_elsewhere
+    monkeypatch.setattr(near_duplicates, "_covered_elsewhere", lambda *a: compared.append(choose(*a)) or compared[-1])
+    for size in (60, 120):
+        texts = [" ".join(filled()) for _ in range(size)]
+        rows = near_duplicate_groups(documents(texts)).collect()
+        assert {r.component_id for r in rows} == set(range(size)) and compared.pop().count() == 0
+    # Some have near copies, which stay linked.
+    texts += [edited(t.split(), draw, k % 6) for k, t in enumerate(texts[::4])]
+    draw.shuffle(texts)
+    assert {r.doc_id: r.component_id for r in near_duplicate_groups(documents(texts)).collect()} == dict(enumerate(groups(texts)[1]))
+
+
 def test_repeated_rows_rows_without_id_and_empty_tables(documents):
     docs = documents(["a b c d e f g", "a b c d e f g"])
     rows = near_duplicate_groups(docs.union(docs).union(docs.selectExpr("NULL", "text", "lang", "source", "n_chars"))).collect()
