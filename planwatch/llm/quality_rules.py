@@ -18,18 +18,19 @@ from planwatch.llm.frames import materialize
 WORD = r"[^\x20\x09-\x0D]"
 WINDOW_WORDS = 5
 LEAST_WORDS, MOST_REPEATED = 10, 20     # words; hundredths of a text's words
-# A group with fewer texts uses the next wider one.
+# By default, a group with fewer texts uses the next wider one.
 LEAST_TEXTS = 200
 # How many interquartile ranges beyond the quartiles a text may lie, and the least range counted
 # for each measure, so that a measure which hardly varies rejects nobody for a trifle.
 REACH = 4.0
-MEASURES = {"word_length": 1.0, "symbols_per_word": 0.05, "duplicate_lines": 0.05, "repeated_words": 0.05}
+# With them, a source without repetition loses texts with over 30 % duplicate lines or 18 % repeated words.
+MEASURES = {"word_length": 1.0, "symbols_per_word": 0.05, "duplicate_lines": 0.075, "repeated_words": 0.045}
 
 
 def measure_texts(docs: DataFrame) -> DataFrame:
-    """Add ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words`` (long).
+    """Add ``n_words``, ``word_chars``, ``n_symbols``, ``n_lines``, ``n_dup_lines`` and ``n_repeat_words`` (long).
 
-    A null text has none of anything. A repeated word stands in a five-word window that occurs more
+    A null text has none of anything. Only lines with a word count. A repeated word stands in a five-word window that occurs more
     than once in its text, the first time included.
     """
     text = F.coalesce("text", F.lit(""))
@@ -51,7 +52,7 @@ def measure_texts(docs: DataFrame) -> DataFrame:
                      "starts[least(k + 1, size(starts) - 1)] - s))), 0L, (a, x) -> a + x)" % (WINDOW_WORDS, WINDOW_WORDS))
     return base.withColumns({
         "n_words": F.size("words").cast("long"), "word_chars": F.length(F.array_join("words", "")).cast("long"),
-        "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
+        "n_lines": F.size("lines").cast("long"), "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
         "n_repeat_words": F.coalesce(covered, F.lit(0)).cast("long"),
     }).drop("words", "lines", "windows", "repeats", "starts")
 
@@ -61,11 +62,13 @@ def _count(text: Column, others: str) -> Column:
     return F.length(F.regexp_replace(text, others, "")).cast("long")
 
 
-def apply_quality_rules(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def apply_quality_rules(docs: DataFrame, keep: list[str] | None = None, least_texts: int = LEAST_TEXTS) -> DataFrame:
     """Add the measures, ``base_failed`` and ``kept`` to every row of ``docs``.
 
     Needs ``text``, ``lang`` and ``source``; null languages and sources form groups of their own.
-    ``kept`` is false for texts that fail a fixed rule or lie outside the range of their group.
+    ``kept`` is false for texts that fail a fixed rule or lie outside the range of their group. A
+    language and source with fewer than ``least_texts`` texts is judged by the range of its language,
+    and a language with fewer by that of all texts, since quartiles of a few texts say little.
     """
     made = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     kept = [c for c in (docs.columns if keep is None else keep) if c not in made]
@@ -76,7 +79,7 @@ def apply_quality_rules(docs: DataFrame, keep: list[str] | None = None) -> DataF
     measured = materialize(
         measure_texts(source).drop("text").withColumn("base_failed", failed), "measured").withColumns({
             "word_length": F.col("word_chars") / words, "symbols_per_word": F.col("n_symbols") / words,
-            "duplicate_lines": F.col("n_dup_lines") / words, "repeated_words": F.col("n_repeat_words") / words})
+            "duplicate_lines": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)), "repeated_words": F.col("n_repeat_words") / words})
 
     sketches = materialize(
         measured.where("NOT base_failed").groupBy("lang", "source")
@@ -87,7 +90,7 @@ def apply_quality_rules(docs: DataFrame, keep: list[str] | None = None) -> DataF
     ranges = (ranges.join(by_lang, ranges.lang.eqNullSafe(by_lang.lang)).drop(by_lang.lang).join(F.broadcast(overall)))   # one row
     limits = []
     for m, least in MEASURES.items():
-        sketch = F.when(F.col("texts") >= LEAST_TEXTS, F.col(m)).when(F.col("lang_texts") >= LEAST_TEXTS, F.col(f"lang_{m}")).otherwise(F.col(f"all_{m}"))
+        sketch = F.when(F.col("texts") >= least_texts, F.col(m)).when(F.col("lang_texts") >= least_texts, F.col(f"lang_{m}")).otherwise(F.col(f"all_{m}"))
         low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
         reach = REACH * F.greatest(high - low, F.lit(least))
         limits += [(low - reach).alias(f"low_{m}"), (high + reach).alias(f"high_{m}")]

@@ -37,3 +37,25 @@ def test_texts_unlike_the_others_of_their_source_are_dropped(documents):
     kept = {r.doc_id for r in apply_quality_rules(documents(prose + marked)).collect() if r.kept}
     assert kept == set(range(600))
     assert apply_quality_rules(documents(prose).limit(0)).count() == 0
+
+
+def test_each_measure_can_drop_a_text_that_passes_the_fixed_rules(documents):
+    draw = random.Random(2)
+    new = lambda n, letters=5: [f"w{draw.randrange(10**letters)}" for _ in range(n)]
+    lines = lambda: [" ".join(new(6)) for _ in range(6)]
+    prose = ["\n".join(lines()) for _ in range(300)]
+    phrase = new(5)
+    odd = {"word_length": " ".join(new(40, 40)), "symbols_per_word": " ".join(w + "%" for w in new(40)),
+           "duplicate_lines": "\n".join(["x y"] * 4 + lines()), "repeated_words": " ".join([*new(21), *phrase, *new(21), *phrase])}
+    rows = {r.doc_id: r for r in apply_quality_rules(documents([*prose, *odd.values()])).collect()}
+    assert all(rows[i].kept for i in range(300))
+    assert {m: (rows[i].base_failed, rows[i].kept) for i, m in enumerate(odd, 300)} == dict.fromkeys(odd, (False, False))
+
+
+def test_small_groups_follow_their_own_range_if_asked(documents):
+    draw = random.Random(3)
+    texts = [" ".join(f"w{draw.randrange(10**4)}{'%' * (i % 2)}" for _ in range(50)) for i in range(90)]
+    texts += [" ".join(f"w{draw.randrange(10**4)}" for _ in range(50)) for _ in range(400)]
+    table = documents(texts).selectExpr("doc_id", "text", "'en' lang", "IF(doc_id < 90 AND doc_id % 2 = 1, 'marked', 'plain') source")
+    dropped = lambda **kw: {r.doc_id for r in apply_quality_rules(table, **kw).where("NOT kept").collect()}
+    assert dropped() == set(range(1, 90, 2)) and dropped(least_texts=10) == set()
