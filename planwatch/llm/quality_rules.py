@@ -23,8 +23,8 @@ LEAST_TEXTS = 200
 # How many interquartile ranges beyond the quartiles a text may lie, and the least range counted
 # for each measure, so that a measure which hardly varies rejects nobody for a trifle.
 REACH = 4.0
-# With them, a source without repetition loses texts with over 30 % duplicate lines or 18 % repeated words.
-MEASURES = {"word_length": 1.0, "symbols_per_word": 0.05, "duplicate_lines": 0.075, "repeated_words": 0.045}
+# With them, a source without repetition loses texts with over 40 % duplicate lines or 18 % repeated words.
+MEASURES = {"word_length": 1.0, "symbols_per_word": 0.05, "duplicate_lines": 0.1, "repeated_words": 0.045}
 
 
 def measure_texts(docs: DataFrame) -> DataFrame:

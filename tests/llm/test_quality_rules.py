@@ -45,8 +45,10 @@ def test_each_measure_can_drop_a_text_that_passes_the_fixed_rules(documents):
     lines = lambda: [" ".join(new(6)) for _ in range(6)]
     prose = ["\n".join(lines()) for _ in range(300)]
     phrase = new(5)
+    short = new(8) * 3
+    draw.shuffle(short)
     odd = {"word_length": " ".join(new(40, 40)), "symbols_per_word": " ".join(w + "%" for w in new(40)),
-           "duplicate_lines": "\n".join(["x y"] * 4 + lines()), "repeated_words": " ".join([*new(21), *phrase, *new(21), *phrase])}
+           "duplicate_lines": "\n".join(short + lines()), "repeated_words": " ".join([*new(21), *phrase, *new(21), *phrase])}
     rows = {r.doc_id: r for r in apply_quality_rules(documents([*prose, *odd.values()])).collect()}
     assert all(rows[i].kept for i in range(300))
     assert {m: (rows[i].base_failed, rows[i].kept) for i, m in enumerate(odd, 300)} == dict.fromkeys(odd, (False, False))
